@@ -278,3 +278,39 @@ SELECT customer_id AS CustomerId,
        WHEN AvgAmount > a3 + 1.5 * (a3 - a1) THEN a3 + 1.5 * (a3 - a1) ELSE AvgAmount END AS AvgAmount
 FROM c, f
 """
+
+# The whole 12-column feature table.
+CUSTOMER_FEATURES_SQL = f"""
+WITH x AS ({_TXN}),
+c AS (SELECT customer_id, coalesce(sum(a), 0.0) AS TotalAmount, avg(a) AS AvgAmount,
+             coalesce(stddev_samp(a), 0.0) AS StdAmount, count(a) AS TransactionCount,
+             min(t) AS first_time, max(t) AS last_time, count(transaction_id) AS Frequency,
+             coalesce(sum(CASE WHEN a > 0 THEN a END), sum(CASE WHEN a < 0 THEN -a END), 0.0) AS Monetary
+      FROM x WHERE customer_id IS NOT NULL GROUP BY customer_id),
+s AS (SELECT max(transaction_start_time) AS snap FROM txn_raw),
+f AS (SELECT quantile_cont(TotalAmount, 0.25) AS t1, quantile_cont(TotalAmount, 0.75) AS t3,
+             quantile_cont(AvgAmount, 0.25) AS a1, quantile_cont(AvgAmount, 0.75) AS a3,
+             quantile_cont(Monetary, 0.25) AS m1 FROM c),
+m AS ({DOMINANT_CATEGORY_SQL})
+SELECT c.customer_id AS CustomerId,
+  CASE WHEN TotalAmount < t1 - 1.5 * (t3 - t1) THEN t1 - 1.5 * (t3 - t1)
+       WHEN TotalAmount > t3 + 1.5 * (t3 - t1) THEN t3 + 1.5 * (t3 - t1) ELSE TotalAmount END AS TotalAmount,
+  CASE WHEN AvgAmount < a1 - 1.5 * (a3 - a1) THEN a1 - 1.5 * (a3 - a1)
+       WHEN AvgAmount > a3 + 1.5 * (a3 - a1) THEN a3 + 1.5 * (a3 - a1) ELSE AvgAmount END AS AvgAmount,
+  StdAmount, TransactionCount, m.ProductCategory, m.ChannelId,
+  CAST(floor((epoch_us(last_time) - epoch_us(first_time)) / 86400000000.0) AS BIGINT) AS TransactionSpan,
+  CAST(floor((epoch_us(snap) - epoch_us(last_time)) / 86400000000.0) AS BIGINT) AS Recency,
+  Frequency, Monetary, CAST(Monetary <= m1 AS INTEGER) AS is_high_risk
+FROM c CROSS JOIN s CROSS JOIN f JOIN m ON m.CustomerId = c.customer_id
+"""
+
+IQR_OUTLIERS_SQL = """
+WITH r AS (SELECT customer_id AS CustomerId,
+                  coalesce(sum(CASE WHEN isnan(amount) THEN NULL ELSE amount END), 0.0) AS Monetary
+           FROM txn_raw WHERE customer_id IS NOT NULL GROUP BY customer_id),
+f AS (SELECT quantile_cont(Monetary, 0.25) AS q1, quantile_cont(Monetary, 0.75) AS q3 FROM r)
+SELECT CustomerId, Monetary, CASE WHEN Monetary < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+FROM r, f WHERE Monetary < q1 - 1.5 * (q3 - q1) OR Monetary > q3 + 1.5 * (q3 - q1)
+"""
+
+JOIN_FEATURES_RFM_SQL = CUSTOMER_FEATURES_SQL

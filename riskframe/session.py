@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +15,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, quarantine files and checkpoints under
     it so that every executor sees them and a lost executor loses nothing.
-    Raises when the session names no such folder.
+    A local-mode session without the setting gets a fresh temporary folder;
+    on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        path = tempfile.mkdtemp(prefix="riskframe-")
+        logging.getLogger(__name__).warning("spark.checkpoint.dir unset; using %s", path)
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
