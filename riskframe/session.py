@@ -49,3 +49,17 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.checkpoint(eager=True)
     df.unpersist()
     return out
+
+
+def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Cached copy of ``df`` with about ``rows_per_partition`` rows per partition.
+
+    Iterative learners run one Spark job per optimiser step; on small inputs
+    the per-task overhead of many near-empty partitions dominates, on large
+    ones too few partitions starve the cluster. The count sizes it either way.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
+    return sized.persist(StorageLevel.MEMORY_AND_DISK)
