@@ -72,8 +72,14 @@ def rollup_measures() -> dict[str, Column]:
 
 
 def with_snapshot(customers: DataFrame, snap: DataFrame) -> DataFrame:
-    """Attach the one-row snapshot to every customer row (broadcast, no shuffle)."""
-    return customers.crossJoin(F.broadcast(snap))
+    """Attach the one-row snapshot to every row as a literal (no join, no shuffle).
+
+    The single value is fetched once as epoch microseconds, so it comes back
+    exactly, independent of any time zone.
+    """
+    micros = snap.select(F.unix_micros(F.col("snapshot")).alias("us")).collect()[0]["us"]
+    value = F.timestamp_micros(F.lit(micros)) if micros is not None else F.lit(None).cast("timestamp")
+    return customers.withColumn("snapshot", value)
 
 
 def rfm(

@@ -80,15 +80,17 @@ def stratified_split(df: DataFrame, label: str = "is_high_risk", key: str = "Cus
 
 
 def class_weights(train: DataFrame, label: str = "is_high_risk") -> DataFrame:
-    """is_high_risk, rows, weight = n / (classes * n_c), ratio = w1 / w0 (null if a class is absent)."""
-    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    tot = counts.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("k"))
-    weighted = counts.crossJoin(F.broadcast(tot)).withColumn(
-        "weight", F.col("n") / (F.col("k") * F.col("rows"))
-    )
-    w1 = F.max(F.when(F.col(label) == 1, F.col("weight"))).over(Window.partitionBy())
-    w0 = F.max(F.when(F.col(label) == 0, F.col("weight"))).over(Window.partitionBy())
-    return weighted.select(label, "rows", "weight", (w1 / w0).alias("ratio"))
+    """is_high_risk, rows, weight = n / (classes * n_c), ratio = w1 / w0 (null if a class is absent).
+
+    One aggregation; only the per-class counts (one row per class) reach the
+    driver.
+    """
+    counts = {r[label]: r["rows"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("rows")).collect()}
+    n, k = sum(counts.values()), len(counts)
+    weights = {c: n / (k * nc) for c, nc in counts.items()}
+    ratio = weights[1] / weights[0] if 0 in weights and 1 in weights else None
+    rows = [(c, counts[c], weights[c], ratio) for c in sorted(counts, key=lambda v: (v is None, v))]
+    return train.sparkSession.createDataFrame(rows, f"{label} int, rows bigint, weight double, ratio double")
 
 
 def balanced_weight_column(train: DataFrame, label: str = "is_high_risk") -> Column:
