@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ..operators import features, labels, rfm
 from ..session import new_output_dir
 from ..sources.transactions import unusable_row_counts
+from . import feature_upsert
 from .feature_job import build_features_from
-from .tables import transactions
+from .tables import manifest, transactions
 
 BACKTEST_SNAPSHOT = "2025-04-01T00:00:00Z"
 
@@ -143,3 +144,15 @@ def store_and_reload_features(spark: SparkSession, tables_dir: str) -> DataFrame
     txn = transactions(spark, tables_dir)
     build_features_from(txn, out)
     return build_features_from(txn, out).features.select(F.col("*"))
+
+
+def upsert_customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental feature table: batches merged into stored state in three commits.
+
+    The second call finds every batch applied and returns the stored table
+    unchanged, as a restarted or repeated run would.
+    """
+    state = new_output_dir(spark, "customer_state")
+    txn, man = transactions(spark, tables_dir), manifest(spark, tables_dir)
+    feature_upsert.upsert_customer_features(txn, man, state, merges=3)
+    return feature_upsert.upsert_customer_features(txn, man, state)
