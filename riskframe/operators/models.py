@@ -3,9 +3,9 @@
 Each candidate model is one ``Pipeline``: the preprocessing stages followed
 by a classifier, so preprocessing is fitted inside each cross-validation
 fold on that fold's training rows only, and the saved model carries its
-preprocessing with it. Folds come from the seeded stratified fold column
-(``CrossValidator(foldCol=...)``), candidates are ranked by the F1 of class
-1, and the winner is refitted on all training rows.
+preprocessing with it. Folds come from the seeded stratified fold column,
+candidates are ranked by the F1 of class 1, and the winner is refitted on
+all training rows.
 
 Logistic regression is parameterised like the common ``C`` form
 (C * weighted log loss + penalty). MLlib minimises weighted mean loss +
@@ -18,15 +18,17 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark import keyword_only
+from pyspark import inheritable_thread_target, keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from .evaluate import PositiveF1Evaluator
 from .preprocess import FEATURES_COL, feature_names, preprocessor
@@ -89,18 +91,58 @@ def with_training_columns(rows: DataFrame, label: str, weight_expr) -> DataFrame
     return rows.withColumn(LABEL, F.col(label).cast("double")).withColumn(WEIGHT, weight_expr)
 
 
+@dataclass
+class SearchResult:
+    """Outcome of a grid search: the refitted winner and mean validation F1 per candidate."""
+
+    bestModel: PipelineModel
+    avgMetrics: list[float]
+
+
 def grid_search(pipeline: Pipeline, grid: list[dict], train: DataFrame, fold_col: str = "fold",
-                parallelism: int = 8):
+                parallelism: int = 8, folds: int = 5):
     """Cross-validate every candidate on the given folds; refit the best on all rows.
 
-    Returns (fitted CrossValidatorModel, mean F1 per candidate in grid order).
+    The preprocessing stages take no candidate parameter, so each fold's
+    preprocessing is fitted once, on that fold's training rows only, and the
+    transformed training and validation rows are cached and shared by every
+    candidate (the same numbers as refitting the whole pipeline per
+    candidate, without repeating the imputation and scaling passes). The
+    classifier fits run ``parallelism`` at a time, like ``CrossValidator``.
+
+    Returns (result with ``bestModel``, mean F1 per candidate in grid order).
     """
-    cv = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=PositiveF1Evaluator(),
-        foldCol=fold_col, numFolds=5, parallelism=parallelism, seed=42,
-    )
-    model = cv.fit(train)
-    return model, [float(m) for m in model.avgMetrics]
+    stages = pipeline.getStages()
+    prep, clf = Pipeline(stages=stages[:-1]), stages[-1]
+    evaluator = PositiveF1Evaluator()
+    columns = [FEATURES_COL, LABEL, WEIGHT]
+    prepared = []
+    for f in range(folds):
+        fit_rows, held_out = train.filter(F.col(fold_col) != f), train.filter(F.col(fold_col) == f)
+        fitted = prep.fit(fit_rows)
+        prepared.append((
+            fitted.transform(fit_rows).select(*columns).persist(StorageLevel.MEMORY_AND_DISK),
+            fitted.transform(held_out).select(*columns).persist(StorageLevel.MEMORY_AND_DISK),
+        ))
+
+    def run(task: tuple[int, int]) -> tuple[int, float]:
+        i, f = task
+        fit_rows, held_out = prepared[f]
+        model = clf.fit(fit_rows, grid[i])
+        return i, evaluator.evaluate(model.transform(held_out))
+
+    tasks = [(i, f) for i in range(len(grid)) for f in range(folds)]
+    with ThreadPool(max(1, min(parallelism, len(tasks)))) as pool:
+        results = pool.map(inheritable_thread_target(train.sparkSession)(run), tasks)
+    for fit_rows, held_out in prepared:
+        fit_rows.unpersist()
+        held_out.unpersist()
+    sums = [0.0] * len(grid)
+    for i, score_i in results:
+        sums[i] += score_i
+    means = [s / folds for s in sums]
+    best = best_flags(means).index(True)
+    return SearchResult(pipeline.fit(train, grid[best]), means), means
 
 
 def logistic_grid(clf: CostLogisticRegression, cs: Sequence[float] = LOGISTIC_C,
