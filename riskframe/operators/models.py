@@ -125,26 +125,79 @@ def grid_search(pipeline: Pipeline, grid: list[dict], train: DataFrame, fold_col
             fitted.transform(held_out).select(*columns).persist(StorageLevel.MEMORY_AND_DISK),
         ))
 
-    def run(task: tuple[int, int]) -> tuple[int, float]:
-        i, f = task
-        fit_rows, held_out = prepared[f]
-        model = clf.fit(fit_rows, grid[i])
-        return i, evaluator.evaluate(model.transform(held_out))
+    groups = _tree_count_groups(clf, grid)
 
-    tasks = [(i, f) for i in range(len(grid)) for f in range(folds)]
+    def run(task: tuple[list[int], int]) -> list[tuple[int, float]]:
+        members, f = task
+        fit_rows, held_out = prepared[f]
+        if len(members) == 1:
+            model = clf.fit(fit_rows, grid[members[0]])
+            return [(members[0], evaluator.evaluate(model.transform(held_out)))]
+        longest = max(members, key=lambda i: grid[i][clf.maxIter])
+        model = clf.fit(fit_rows, grid[longest])
+        counts = [grid[i][clf.maxIter] for i in members]
+        return list(zip(members, prefix_f1(model, held_out, counts)))
+
+    tasks = [(members, f) for members in groups for f in range(folds)]
     with ThreadPool(max(1, min(parallelism, len(tasks)))) as pool:
         results = pool.map(inheritable_thread_target(train.sparkSession)(run), tasks)
     for fit_rows, held_out in prepared:
         fit_rows.unpersist()
         held_out.unpersist()
     sums = [0.0] * len(grid)
-    for i, score_i in results:
-        sums[i] += score_i
+    for part in results:
+        for i, score_i in part:
+            sums[i] += score_i
     means = [s / folds for s in sums]
     best = best_flags(means).index(True)
     return SearchResult(pipeline.fit(train, grid[best]), means), means
 
 
+def _tree_count_groups(clf, grid: list[dict]) -> list[list[int]]:
+    """Candidate indices grouped so one boosted fit serves a whole group.
+
+    Boosting grows trees one after another, each from the trees before it,
+    so the first n trees of a longer fit are exactly an n-tree fit with the
+    same other parameters. Boosted candidates differing only in tree count
+    share the longest fit; every other candidate is a group of its own.
+    """
+    if not isinstance(clf, GBTClassifier):
+        return [[i] for i in range(len(grid))]
+    groups: dict[tuple, list[int]] = {}
+    for i, params in enumerate(grid):
+        key = tuple(sorted((p.name, v) for p, v in params.items() if p.name != "maxIter"))
+        groups.setdefault(key, []).append(i)
+    return list(groups.values())
+
+
+def prefix_f1(model, held_out: DataFrame, tree_counts: Sequence[int]) -> list[float]:
+    """Positive-class F1 of the boosted model cut to each of ``tree_counts`` trees.
+
+    Each tree's prediction becomes a column; a cut's margin is the weighted
+    sum of its first trees, class 1 when the margin is positive (the boosted
+    model's own rule). All cuts are scored in one aggregation.
+    """
+    trees, weights = model.trees, model.treeWeights
+    scored = held_out
+    for j, tree in enumerate(trees[: max(tree_counts)]):
+        scored = tree.copy().setFeaturesCol(FEATURES_COL).setPredictionCol(f"_tree{j}").transform(scored)
+    y = F.col(LABEL)
+    aggs = []
+    for k, n in enumerate(tree_counts):
+        margin = F.lit(0.0)
+        for j in range(n):
+            margin = margin + F.col(f"_tree{j}") * F.lit(float(weights[j]))
+        p = margin > 0
+        aggs += [F.count_if((y == 1) & p).alias(f"tp{k}"), F.count_if((y != 1) & p).alias(f"fp{k}"),
+                 F.count_if((y == 1) & ~p).alias(f"fn{k}")]
+    row = scored.agg(*aggs).collect()[0]
+    out = []
+    for k in range(len(tree_counts)):
+        tp, fp, fn = row[f"tp{k}"], row[f"fp{k}"], row[f"fn{k}"]
+        out.append(2 * tp / (2 * tp + fp + fn) if tp else 0.0)
+    return out
+
+
 def logistic_grid(clf: CostLogisticRegression, cs: Sequence[float] = LOGISTIC_C,
                   penalties: Sequence[str] = LOGISTIC_PENALTY) -> tuple[list[dict], list[tuple]]:
     maps, keys = [], []
