@@ -68,10 +68,10 @@ def set_name(shingles: np.ndarray) -> int:
 
 @lru_cache(maxsize=None)
 def _sizes() -> list[int]:
-    """Upper bounds of the size classes, each half as large again as the last."""
+    """Upper bounds of the size classes, each a fifth larger than the last."""
     bounds = [1]
     while bounds[-1] < 1 << 40:
-        bounds.append(bounds[-1] + max(1, bounds[-1] // 2))
+        bounds.append(bounds[-1] + max(1, bounds[-1] // 5))
     return bounds
 
 
@@ -80,12 +80,13 @@ def _slices(size_class: int, percent: int) -> tuple[np.ndarray, int]:
     """(inner bounds of the slices, spare slices) for pairs whose larger set is in the class.
 
     Sets that link differ in ``most`` shingles at most, so they disagree on no
-    more slices. One slice more would do; the spare ones allow for empty slices.
+    more slices. One slice more would do; the spare ones let a set keep back
+    its emptiest slices, on which unrelated texts agree too easily.
     """
     most = (100 - percent) * 2 * _sizes()[size_class] // (100 + percent)
     if not most:
         return np.zeros(0, np.uint64), 0
-    spare = 3 + most // 16
+    spare = 2 + most // 2
     count = most + 1 + spare
     return np.array([(i << 64) // count for i in range(1, count)], np.uint64), spare
 
@@ -94,9 +95,11 @@ def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Names of the regions of a set. Two sets that link share one, whatever their content.
 
     A set emits its slices for every size class that a partner at least as
-    large may be in. Where more slices are empty than there are spare ones,
-    agreement on empty slices alone is possible; such a set also emits its
-    smallest shingles, one of which any partner has among its own.
+    large may be in. It keeps back slices with fewer than ``least`` shingles,
+    the largest number that keeps back no more than the spare ones. Linked sets
+    agree on more slices than that, so both emit the fullest of these. If a set
+    has more empty slices than spare ones, agreement on those alone is possible,
+    and it also emits its smallest shingles, one of which a partner shares.
     """
     size = len(shingles)
     upto = np.r_[np.uint64(0), np.cumsum(mix(shingles + np.uint64(7)), dtype=np.uint64)]
@@ -106,10 +109,12 @@ def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         if not len(bounds):
             continue
         cuts = np.r_[0, np.searchsorted(shingles, bounds), size]
-        full = np.flatnonzero(cuts[1:] > cuts[:-1])
+        held = np.diff(cuts)
+        least = np.partition(held, spare)[spare]
+        full = np.flatnonzero(held >= max(1, least))
         content = upto[cuts[full + 1]] - upto[cuts[full]]
         keys.append(mix(content + (full + 1).astype(np.uint64) * _ODD[40] + _ODD[41:42] * np.uint64(size_class)))
-        sparse |= len(bounds) + 1 - len(full) > spare
+        sparse |= not least
     if sparse:
         keys.append(mix(shingles[: size - -(-size * percent // 100) + 1] + _ODD[42]))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)

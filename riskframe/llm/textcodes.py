@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-PIECE = 400_000
+#: Characters in a piece: few enough that its arrays stay in a processor's cache.
+PIECE = 30_000
 _SPACE = re.compile(r"[ \t-\r]")
 _MIX1, _MIX2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _PLACES = 1024
@@ -71,6 +72,6 @@ def word_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
     place = np.arange(len(codes)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(codes)]))
-    parts = mix(codes.astype(np.uint64) + (place // _PLACES).astype(np.uint64) * np.uint64(1 << 32)) * _PLACE[place % _PLACES]
+    parts = mix(codes.astype(np.uint64) + ((place >> 10) << 32).astype(np.uint64)) * _PLACE[place & (_PLACES - 1)]
     parts[space] = 0
     return starts, mix(np.add.reduceat(parts, starts) + (ends - starts).astype(np.uint64))
