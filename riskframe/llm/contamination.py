@@ -7,6 +7,8 @@ hit counts only if its words are equal one by one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,13 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(lower, _BETWEEN), "")
 
 
-def _windows(hashes: Column, size: Column, width: int) -> Column:
-    """Hash of each run of ``width`` words, in order."""
+def _windows(hashes: Column, width: int) -> Column:
+    """Hash of each run of ``width`` words, in order.
+
+    The size comes from ``hashes`` itself: a column that is used more than once
+    is computed once per row, one that only the lambda uses once per window.
+    """
+    size = F.size(hashes)
     starts = F.sequence(F.lit(1), size - F.lit(width - 1))
     runs = F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, F.lit(width))))
     return F.when(size >= width, runs).otherwise(F.array().cast("array<bigint>"))
@@ -54,25 +61,27 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(key, start, end, item_id) for every occurrence of a benchmark window in a text; words count from 1."""
-    runs = benchmark_windows(benchmark, window)
+def find_candidates(documents: DataFrame, runs: DataFrame) -> DataFrame:
+    """(key, start, end, item_id, run) wherever a text's window has the hash of a benchmark window.
+
+    Only keys and hashes leave the texts; words count from 1.
+    """
     widths = {r["width"]: r["count"] for r in runs.groupBy("width").count().collect()}
     texts = _tokens(documents, "doc_id")
-    found = None
+    found = []
     for width, count in sorted(widths.items()):
         parts = -(-count // TABLE_ROWS)
-        scanned = texts.select("key", "words", F.posexplode(_windows(F.col("hashes"), F.col("size"), width)))
+        cut = texts.select("key", F.posexplode(_windows(F.col("hashes"), width)))
         for part in range(parts):
-            table = runs.where((F.col("width") == width) & (F.pmod("hash", F.lit(parts)) == part))
-            same = (F.col("col") == F.col("hash")) & (F.slice("words", F.col("pos") + 1, F.lit(width)) == F.col("run"))
-            hits = scanned.join(F.broadcast(table), same).select(
-                "key", (F.col("pos") + 1).alias("start"), (F.col("pos") + width).alias("end"), "item_id"
-            )
-            found = hits if found is None else found.unionByName(hits)
-    if found is None:
-        found = texts.select("key", F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(None).alias("item_id")).limit(0)
-    return found
+            table = runs.where(F.col("width") == width)
+            if parts > 1:
+                table = table.where(F.pmod("hash", F.lit(parts)) == part)
+            hits = cut.join(F.broadcast(table), F.col("col") == F.col("hash"))
+            found.append(hits.select("key", (F.col("pos") + 1).alias("start"), (F.col("pos") + width).alias("end"), "item_id", "run"))
+    if not found:
+        nothing = "start int, end int, item_id string, run array<string>"
+        return documents.sparkSession.createDataFrame([], f"key {documents.schema['doc_id'].dataType.simpleString()}, {nothing}")
+    return reduce(DataFrame.unionByName, found)
 
 
 def measure_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -81,37 +90,41 @@ def measure_contamination(documents: DataFrame, benchmark: DataFrame, window: in
     doc_id, n_words, n_hit (words inside any occurrence of a window), n_items
     (items with occurring windows), items_sha256 (of their ids, sorted as text)
     and contaminated (hits make up a twentieth of the words or more). A null or
-    wordless text has zeros and is clean. Rows that share a doc_id share their
-    hits; other columns are ignored.
+    wordless text has zeros and is clean. Candidates are checked word by word
+    against the row's own text, so rows may share a doc_id. Other columns are
+    ignored.
     """
-    nothing = F.struct(F.lit(0).alias("last"), F.lit(0).cast("long").alias("total"))
+    candidates = (
+        find_candidates(documents, benchmark_windows(benchmark, window))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("start", "end", F.col("item_id").cast("string").alias("item_id"), "run")).alias("candidates"))
+    )
+    words_in = documents.select("doc_id", "text").join(candidates, F.col("doc_id").eqNullSafe(F.col("key")), "left")
+    same = F.filter("candidates", lambda c: F.slice("words", c["start"], c["end"] - c["start"] + 1) == c["run"])
+    hits = words_in.select("doc_id", "candidates", words("text").alias("words")).select(
+        "doc_id", F.size("words").cast("long").alias("n_words"), same.alias("hits")
+    )
     covered = F.aggregate(
-        F.sort_array("spans"),
-        nothing,
+        F.array_sort(F.transform("hits", lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end")))),
+        F.struct(F.lit(0).alias("last"), F.lit(0).cast("long").alias("total")),
         lambda a, s: F.struct(
             F.greatest(a["last"], s["end"]).alias("last"),
             (a["total"] + F.greatest(s["end"] - F.greatest(a["last"], s["start"] - 1), F.lit(0))).alias("total"),
         ),
     )["total"]
-    hits = (
-        find_passages(documents, benchmark, window)
-        .groupBy("key")
-        .agg(
-            F.collect_set(F.struct("start", "end")).alias("spans"),
-            F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
-        )
-        .select("key", covered.alias("n_hit"), "items")
-    )
-    sizes = documents.select("doc_id", F.size(words("text")).cast("long").alias("n_words"))
-    items = F.coalesce("items", F.array().cast("array<string>"))
-    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return sizes.join(hits, F.col("doc_id").eqNullSafe(F.col("key")), "left").select(
+    items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item_id"])))
+    return hits.select(
+        "doc_id",
+        "n_words",
+        F.coalesce(covered, F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce(items, F.array().cast("array<string>")).alias("items"),
+    ).select(
         "doc_id",
         "n_words",
-        n_hit.alias("n_hit"),
-        F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
-        ((n_hit > 0) & (n_hit * 20 >= F.col("n_words"))).alias("contaminated"),
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))).alias("contaminated"),
     )
 
 
