@@ -131,4 +131,4 @@ def measure_contamination(documents: DataFrame, benchmark: DataFrame, window: in
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``documents`` that ``measure_contamination`` calls clean, all columns kept."""
     marked = measure_contamination(documents, benchmark, window).where("contaminated").select(F.col("doc_id").alias("key"))
-    return documents.join(marked, F.col("doc_id").eqNullSafe(F.col("key")), "left_anti")
+    return documents.join(marked, documents["doc_id"].eqNullSafe(marked["key"]), "left_anti")

@@ -160,7 +160,9 @@ def mask_secrets(documents: DataFrame, ledger: str | None = None, mask: str = "[
         "secrets", start, step, lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(text, a["at"] + 1, F.length(text)))
     )
     same = F.col("doc_id").eqNullSafe(F.col("key")) & (F.sha2(text.cast("binary"), 256) == F.col("blob"))
-    masked = documents.join(found, same, "left").withColumn("text", F.when(F.col("secrets").isNull(), text).otherwise(clean))
+    rows = documents.select("doc_id", "text", F.struct("*").alias("row")).join(found, same, "left")
+    masked = rows.select("row", F.when(F.col("secrets").isNull(), text).otherwise(clean).alias("masked"))
+    new = {"text": F.col("masked")}
     if "n_chars" in documents.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return masked.select(*documents.columns)
+        new["n_chars"] = F.length("masked").cast(documents.schema["n_chars"].dataType)
+    return masked.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns])
