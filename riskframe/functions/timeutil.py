@@ -13,9 +13,10 @@ def elapsed_days(start: Column, end: Column) -> Column:
 
     23:00 to 01:00 the next day is 0 (not 1, as a calendar-date difference
     would say); a negative span floors down (-1 for two hours backwards).
-    Integer arithmetic only, so no rounding at any range.
+    Integer arithmetic on instants only: no rounding at any range, and a day with
+    a clock change in the session's time zone counts like any other.
     """
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    micros = F.unix_micros(end) - F.unix_micros(start)
     day = F.lit(MICROS_PER_DAY)
     return ((micros - F.pmod(micros, day)) / day).cast("bigint")
 

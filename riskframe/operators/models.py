@@ -238,4 +238,4 @@ def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
     names = feature_names(model)
     imp = model.stages[-1].featureImportances.toArray()
     total = float(imp.sum())
-    return [(n, float(v) / total if total > 0 else 0.0) for n, v in zip(names, imp)]
+    return [(n, float(v) / total if total > 0 else 0.0) for n, v in zip(names, imp, strict=True)]

@@ -146,7 +146,11 @@ class PopulationScaler(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
 
 def preprocessor(numeric: Sequence[str] = NUMERIC_FEATURES, categories: Sequence[str] = CATEGORY_FEATURES,
                  output: str = FEATURES_COL) -> Pipeline:
-    """Unfitted pipeline: impute + scale numerics, impute + one-hot categories, assemble."""
+    """Unfitted pipeline: impute + scale numerics, impute + one-hot categories, assemble.
+
+    The indexer puts unseen values last and the encoder drops the last place,
+    so an unseen value has no indicator set.
+    """
     numeric, categories = list(numeric), list(categories)
     imputed = [f"{c}__imp" for c in numeric]
     scaled = [f"{c}__std" for c in numeric]
@@ -159,7 +163,7 @@ def preprocessor(numeric: Sequence[str] = NUMERIC_FEATURES, categories: Sequence
             PopulationScaler(inputCols=imputed, outputCols=scaled),
             ModeImputer(inputCols=categories, outputCols=cat_imp),
             StringIndexer(inputCols=cat_imp, outputCols=idx, stringOrderType="alphabetAsc", handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"),
+            OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
             VectorAssembler(inputCols=scaled + vec, outputCol=output),
         ]
     )

@@ -96,8 +96,14 @@ def bin_ranges(table: DataFrame, measures: Sequence[str], bins: int = BINS) -> D
 
 
 def bin_index(value, lo, w, bins: int = BINS):
-    """1-based equal-width bin of ``value``; the maximum falls in the last bin."""
-    return F.least(F.floor((value - lo) / w) + 1, F.lit(bins)).cast("int")
+    """1-based equal-width bin of ``value``; the maximum falls in the last bin.
+
+    Bin i starts at ``lo + (i - 1) * w``. Division may round a value on an edge
+    into the bin below, so the guess is checked against the edges themselves.
+    """
+    guess = F.floor((value - lo) / w)
+    moved = F.when(value >= lo + (guess + 1) * w, guess + 1).when(value < lo + guess * w, guess - 1).otherwise(guess)
+    return F.least(moved + 1, F.lit(bins)).cast("int")
 
 
 def histogram(table: DataFrame, measures: Sequence[str] = RFM_MEASURES, bins: int = BINS) -> DataFrame:
@@ -299,7 +305,7 @@ _RANGES = f"""
 
 HISTOGRAM_RFM_SQL = f"""
 WITH r AS {_RANGES},
-c AS (SELECT l.measure, CAST(least(floor((value - lo) / w) + 1, 30) AS INTEGER) AS bin, count(*) AS n
+c AS (SELECT l.measure, CAST(1 + (SELECT count(*) FROM range(1, 30) e(i) WHERE lo + i * w <= value) AS INTEGER) AS bin, count(*) AS n
       FROM {_RFM_LONG} l JOIN r USING (measure) GROUP BY 1, 2)
 SELECT r.measure, CAST(b.bin AS INTEGER) AS bin, lo + (b.bin - 1) * w AS lo, lo + b.bin * w AS hi,
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
@@ -340,9 +346,9 @@ FROM v GROUP BY measure_x, measure_y
 PAIR_DENSITY_RFM_SQL = f"""
 WITH r AS {_RANGES}, n AS {_NET_RFM},
 b AS (SELECT
-  CAST(least(floor((Recency - (SELECT lo FROM r WHERE measure='Recency')) / (SELECT w FROM r WHERE measure='Recency')) + 1, 30) AS INTEGER) AS br,
-  CAST(least(floor((Frequency - (SELECT lo FROM r WHERE measure='Frequency')) / (SELECT w FROM r WHERE measure='Frequency')) + 1, 30) AS INTEGER) AS bf,
-  CAST(least(floor((Monetary - (SELECT lo FROM r WHERE measure='Monetary')) / (SELECT w FROM r WHERE measure='Monetary')) + 1, 30) AS INTEGER) AS bm
+  CASE WHEN Recency IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM r, range(1, 30) e(i) WHERE measure = 'Recency' AND lo + i * w <= Recency) AS INTEGER) END AS br,
+  CASE WHEN Frequency IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM r, range(1, 30) e(i) WHERE measure = 'Frequency' AND lo + i * w <= Frequency) AS INTEGER) END AS bf,
+  CASE WHEN Monetary IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM r, range(1, 30) e(i) WHERE measure = 'Monetary' AND lo + i * w <= Monetary) AS INTEGER) END AS bm
   FROM n)
 SELECT 'Recency' AS measure_x, 'Frequency' AS measure_y, br AS bin_x, bf AS bin_y, count(*) AS count FROM b WHERE br IS NOT NULL AND bf IS NOT NULL GROUP BY 3, 4
 UNION ALL SELECT 'Recency', 'Monetary', br, bm, count(*) FROM b WHERE br IS NOT NULL AND bm IS NOT NULL GROUP BY 3, 4

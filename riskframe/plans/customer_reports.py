@@ -5,6 +5,8 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from . import feature_upsert
 from .feature_job import build_features_from
 from .tables import manifest, transactions
 
+log = logging.getLogger(__name__)
+
 BACKTEST_SNAPSHOT = "2025-04-01T00:00:00Z"
 
 
@@ -22,7 +26,7 @@ def read_transactions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed row under export names; logs rows unusable for features."""
     txn = transactions(spark, tables_dir)
     counts = unusable_row_counts(txn).collect()[0].asDict()
-    spark.sparkContext.setJobDescription(f"unusable rows: {counts}")
+    log.info("rows unusable for features: %s", counts)
     return txn
 
 

@@ -242,7 +242,7 @@ def upsert_customer_features(
         )
         write_features(features, f"{version}/features")
         entries = [(seq, b, version) for b in group]
-        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.parquet(f"{state_dir}/log/merge-{seq:08d}")
+        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.parquet(f"{state_dir}/log/merge-{seq:08d}-{uuid.uuid4().hex[:12]}")
         log.info("merge %d applied batches %s", seq, group)
     if version is None:
         return features_from_state(batch_partials(txn), category_partials(txn), risk_percentile)

@@ -87,7 +87,7 @@ def one_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipe = Pipeline(stages=[
         preprocess.ModeImputer(inputCols=cols, outputCols=cols),
         StringIndexer(inputCols=cols, outputCols=idx, stringOrderType="alphabetAsc", handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
     ]).fit(train_rows(rows))
     labels_array = pipe.stages[1].labelsArray
     encoded = pipe.transform(rows)
