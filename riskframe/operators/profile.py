@@ -103,7 +103,8 @@ def bin_index(value, lo, w, bins: int = BINS):
     """
     guess = F.floor((value - lo) / w)
     moved = F.when(value >= lo + (guess + 1) * w, guess + 1).when(value < lo + guess * w, guess - 1).otherwise(guess)
-    return F.least(moved + 1, F.lit(bins)).cast("int")
+    # least() passes over nulls, which would put a missing value in the last bin
+    return F.when(value.isNotNull(), F.least(moved + 1, F.lit(bins))).cast("int")
 
 
 def histogram(table: DataFrame, measures: Sequence[str] = RFM_MEASURES, bins: int = BINS) -> DataFrame:
@@ -345,11 +346,16 @@ FROM v GROUP BY measure_x, measure_y
 
 PAIR_DENSITY_RFM_SQL = f"""
 WITH r AS {_RANGES}, n AS {_NET_RFM},
+e AS (SELECT
+  max(lo) FILTER (measure = 'Recency') AS lo_r, max(w) FILTER (measure = 'Recency') AS w_r,
+  max(lo) FILTER (measure = 'Frequency') AS lo_f, max(w) FILTER (measure = 'Frequency') AS w_f,
+  max(lo) FILTER (measure = 'Monetary') AS lo_m, max(w) FILTER (measure = 'Monetary') AS w_m
+  FROM r),
 b AS (SELECT
-  CASE WHEN Recency IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM r, range(1, 30) e(i) WHERE measure = 'Recency' AND lo + i * w <= Recency) AS INTEGER) END AS br,
-  CASE WHEN Frequency IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM r, range(1, 30) e(i) WHERE measure = 'Frequency' AND lo + i * w <= Frequency) AS INTEGER) END AS bf,
-  CASE WHEN Monetary IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM r, range(1, 30) e(i) WHERE measure = 'Monetary' AND lo + i * w <= Monetary) AS INTEGER) END AS bm
-  FROM n)
+  CASE WHEN Recency IS NOT NULL THEN CAST(1 + len([i for i in range(1, 30) if lo_r + i * w_r <= Recency]) AS INTEGER) END AS br,
+  CASE WHEN Frequency IS NOT NULL THEN CAST(1 + len([i for i in range(1, 30) if lo_f + i * w_f <= Frequency]) AS INTEGER) END AS bf,
+  CASE WHEN Monetary IS NOT NULL THEN CAST(1 + len([i for i in range(1, 30) if lo_m + i * w_m <= Monetary]) AS INTEGER) END AS bm
+  FROM n CROSS JOIN e)
 SELECT 'Recency' AS measure_x, 'Frequency' AS measure_y, br AS bin_x, bf AS bin_y, count(*) AS count FROM b WHERE br IS NOT NULL AND bf IS NOT NULL GROUP BY 3, 4
 UNION ALL SELECT 'Recency', 'Monetary', br, bm, count(*) FROM b WHERE br IS NOT NULL AND bm IS NOT NULL GROUP BY 3, 4
 UNION ALL SELECT 'Frequency', 'Monetary', bf, bm, count(*) FROM b WHERE bf IS NOT NULL AND bm IS NOT NULL GROUP BY 3, 4
