@@ -21,9 +21,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target, keyword_only
+from pyspark import SparkContext, inheritable_thread_target, keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
@@ -170,32 +170,29 @@ def _tree_count_groups(clf, grid: list[dict]) -> list[list[int]]:
     return list(groups.values())
 
 
-def prefix_f1(model, held_out: DataFrame, tree_counts: Sequence[int]) -> list[float]:
-    """Positive-class F1 of the boosted model cut to each of ``tree_counts`` trees.
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The first ``n`` trees of a boosted model as a model of their own."""
+    gateway = SparkContext.getOrCreate()._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(gateway.jvm.double, n)
+    for i, (tree, weight) in enumerate(zip(model._java_obj.trees()[:n], model.treeWeights[:n])):
+        trees[i], weights[i] = tree, weight
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(f"{model.uid}_{n}", trees, weights))
 
-    Each tree's prediction becomes a column; a cut's margin is the weighted
-    sum of its first trees, class 1 when the margin is positive (the boosted
-    model's own rule). All cuts are scored in one aggregation.
-    """
-    trees, weights = model.trees, model.treeWeights
-    scored = held_out
-    for j, tree in enumerate(trees[: max(tree_counts)]):
-        scored = tree.copy().setFeaturesCol(FEATURES_COL).setPredictionCol(f"_tree{j}").transform(scored)
-    y = F.col(LABEL)
-    aggs = []
+
+def prefix_f1(model: GBTClassificationModel, held_out: DataFrame, tree_counts: Sequence[int]) -> list[float]:
+    """Positive-class F1 of the boosted model cut to each of ``tree_counts`` trees, all in one aggregation."""
+    scored, aggs = held_out, []
+    y = F.col(LABEL) == 1
     for k, n in enumerate(tree_counts):
-        margin = F.lit(0.0)
-        for j in range(n):
-            margin = margin + F.col(f"_tree{j}") * F.lit(float(weights[j]))
-        p = margin > 0
-        aggs += [F.count_if((y == 1) & p).alias(f"tp{k}"), F.count_if((y != 1) & p).alias(f"fp{k}"),
-                 F.count_if((y == 1) & ~p).alias(f"fn{k}")]
+        cut = first_trees(model, n).setFeaturesCol(FEATURES_COL).setPredictionCol(f"_first{k}")
+        scored = cut.setRawPredictionCol("").setProbabilityCol("").transform(scored)
+        p = F.col(f"_first{k}") == 1
+        aggs += [F.count_if(y & p).alias(f"tp{k}"), F.count_if(y != p).alias(f"wrong{k}")]
     row = scored.agg(*aggs).collect()[0]
-    out = []
-    for k in range(len(tree_counts)):
-        tp, fp, fn = row[f"tp{k}"], row[f"fp{k}"], row[f"fn{k}"]
-        out.append(2 * tp / (2 * tp + fp + fn) if tp else 0.0)
-    return out
+    hits = [(row[f"tp{k}"], row[f"wrong{k}"]) for k in range(len(tree_counts))]
+    return [2 * tp / (2 * tp + wrong) if tp else 0.0 for tp, wrong in hits]
 
 
 def logistic_grid(clf: CostLogisticRegression, cs: Sequence[float] = LOGISTIC_C,
