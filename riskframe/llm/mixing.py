@@ -44,7 +44,11 @@ def source_targets(sizes: DataFrame, cycle: int = 3) -> DataFrame:
 
 
 def _queued(documents: DataFrame, seed: int) -> DataFrame:
-    """Each document with its source's size and target, and the source's words up to its middle."""
+    """Each document with its source's size and target, and the source's words up to its middle.
+
+    A source of n documents is summed in about sqrt(n) bins of as many
+    documents, so neither a bin nor the list of bins is large.
+    """
     spark = documents.sparkSession
     path = new_output_dir(spark, "document-sizes")
     size = F.coalesce(F.regexp_count(F.col("text"), F.lit(_WORD)), F.lit(0)).cast("long")
@@ -53,7 +57,7 @@ def _queued(documents: DataFrame, seed: int) -> DataFrame:
     targets = source_targets(sizes)
     shuffled = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     few = targets.count() <= _BROADCAST_ROWS
-    keyed = targets.withColumnRenamed("source", "of").withColumn("bins", F.ceil(F.col("n") / ROWS_PER_BIN))
+    keyed = targets.withColumnRenamed("source", "of").withColumn("bins", F.ceil(F.sqrt("n")))
     docs = (
         sizes.join(F.broadcast(keyed) if few else keyed, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("turn", shuffled)
