@@ -10,13 +10,15 @@ State lives under ``state_dir`` and is only ever added to:
   formula, so no precision is lost to cancellation).
 - ``versions/<seq>-<id>/categories``: (customer, column, value, count) for
   ProductCategory and ChannelId, merged by adding counts.
-- ``log/merge-<seq>``: the commit record of one merge: the batch ids it applied
-  and the version folder it wrote. A version without a log entry (a run that
-  stopped mid-write) is never read, so a restart resumes from the last
-  committed merge and re-applies nothing.
+- ``versions/<seq>-<id>/batches``: the batch ids that the merge applied.
+- ``log/merge-<seq>-<id>``: the commit record of one merge, a single row naming
+  its version folder. A version without a log entry (a run that stopped
+  mid-write) is never read, so a restart resumes from the last committed merge
+  and re-applies nothing.
 
 Batches are applied in manifest ``received_at`` order; batches missing from
-the manifest or without a time come last, by batch id. Each merge joins the
+the manifest or without a time come last. Batch ids stay in tables: pending ones
+are found by an anti-join and picked by a semi-join. Each merge joins the
 per-customer state with the pre-aggregated batch (one row per customer per
 side), so the shuffle is customer-sized whatever the batch holds. After each
 merge the table-wide parts (snapshot, fences, quantile label) are recomputed
@@ -33,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.ordered import running_totals
 from ..functions.quantiles import exact_quantiles, iqr_fences
 from ..functions.timeutil import elapsed_days
 from ..operators.features import AMOUNT_MEASURES, clip
@@ -47,26 +50,28 @@ CATEGORY_COLUMNS = [CATEGORY, CHANNEL]
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
         T.StructField("version", T.StringType()),
     ]
 )
 
 
-def batch_order(manifest: DataFrame, txn: DataFrame) -> list[int]:
-    """Batch ids present in ``txn`` in application order.
+def pending_batches(txn: DataFrame, manifest: DataFrame, applied: DataFrame | None, merges: int) -> tuple[DataFrame, int]:
+    """(batch_id, merge) of the batches in ``txn`` that are not in ``applied``, and the number of merges.
 
-    The list holds one id per batch (thousands, not rows), so it is small
-    enough for the driver; manifest copies are collapsed first.
+    Merges count from 0, hold equally many batches and follow the order of arrival.
     """
     received = manifest.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
     landed = txn.select(F.col(BATCH).alias("batch_id")).distinct()
-    ordered = (
-        landed.join(received, "batch_id", "left")
-        .orderBy(F.col("received_at").asc_nulls_last(), F.col("batch_id"))
-        .select("batch_id")
-    )
-    return [r["batch_id"] for r in ordered.collect()]
+    if applied is not None:
+        landed = landed.join(applied, landed["batch_id"].eqNullSafe(applied["batch_id"]), "left_anti")
+    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(2**63 - 1)).alias("arrival")
+    pending = materialize(landed.join(received, "batch_id", "left").select("batch_id", arrival))
+    n = pending.count()
+    merges = min(max(1, merges), n)
+    if merges < 2:
+        return pending.select("batch_id", F.lit(0).alias("merge")), merges
+    merge = F.floor((F.col("seq") - 1) * merges / n).alias("merge")
+    return materialize(running_totals(pending, "arrival", []).select("batch_id", merge)), merges
 
 
 def batch_partials(txn: DataFrame) -> DataFrame:
@@ -215,20 +220,14 @@ def upsert_customer_features(
     """
     spark = txn.sparkSession
     state_dir = state_dir.rstrip("/")
-    done = _committed(spark, state_dir)
-    applied: set[int] = set()
-    version, seq = None, 0
-    if done is not None:
-        rows = done.collect()
-        applied = {r["batch_id"] for r in rows}
-        if rows:
-            last = max(rows, key=lambda r: r["seq"])
-            version, seq = last["version"], last["seq"]
-    pending = [b for b in batch_order(manifest, txn) if b not in applied]
-    step = max(1, -(-len(pending) // max(1, merges)))
-    for start in range(0, len(pending), step):
-        group = pending[start : start + step]
-        batch = txn.filter(F.col(BATCH).isin(group))
+    log_table = _committed(spark, state_dir)
+    commits = sorted((r["seq"], r["version"]) for r in log_table.collect()) if log_table is not None else []
+    seq, version = commits[-1] if commits else (0, None)
+    applied = spark.read.parquet(*[f"{v}/batches" for _, v in commits]) if commits else None
+    pending, merges = pending_batches(txn, manifest, applied, merges)
+    for merge in range(merges):
+        group = pending.where(F.col("merge") == merge).select("batch_id")
+        batch = txn.join(group, txn[BATCH].eqNullSafe(group["batch_id"]), "left_semi")
         customers, categories = batch_partials(batch), category_partials(batch)
         if version is not None:
             customers = merge_partials(spark.read.parquet(f"{version}/customers"), customers)
@@ -237,13 +236,14 @@ def upsert_customer_features(
         version = f"{state_dir}/versions/{seq:08d}-{uuid.uuid4().hex[:12]}"
         customers.write.parquet(f"{version}/customers")
         categories.write.parquet(f"{version}/categories")
+        group.write.parquet(f"{version}/batches")
         features = features_from_state(
             spark.read.parquet(f"{version}/customers"), spark.read.parquet(f"{version}/categories"), risk_percentile
         )
         write_features(features, f"{version}/features")
-        entries = [(seq, b, version) for b in group]
-        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.parquet(f"{state_dir}/log/merge-{seq:08d}-{uuid.uuid4().hex[:12]}")
-        log.info("merge %d applied batches %s", seq, group)
+        entry = spark.createDataFrame([(seq, version)], LOG_SCHEMA).coalesce(1)
+        entry.write.parquet(f"{state_dir}/log/merge-{seq:08d}-{uuid.uuid4().hex[:12]}")
+        log.info("merge %d committed as %s", seq, version)
     if version is None:
         return features_from_state(batch_partials(txn), category_partials(txn), risk_percentile)
     return read_features(spark, f"{version}/features")

@@ -23,10 +23,12 @@ def test_upsert_equals_whole_job(spark, data_root, scale):
 def test_upsert_resumes_and_ignores_resent_batches(spark, data_root, scratch):
     tables = os.path.join(data_root, "odd")
     txn, man = transactions(spark, tables), manifest(spark, tables)
-    order = feature_upsert.batch_order(man, txn)
+    order = [r["BatchId"] for r in txn.select("BatchId").distinct().orderBy("BatchId").collect()]
     early = txn.filter(F.col("BatchId").isin(order[: max(1, len(order) // 2)]))
     state = f"{scratch}/state"
     feature_upsert.upsert_customer_features(early, man, state, merges=2)
+    # a later merge stopped while it wrote its commit record
+    os.makedirs(f"{state}/log/merge-00000003-stopped/_temporary/0")
     # the early batches arrive again alongside the rest; each must apply once
     resent = txn.unionByName(early)
     got = feature_upsert.upsert_customer_features(resent, man, state, merges=2).toPandas()
