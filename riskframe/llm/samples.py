@@ -21,13 +21,21 @@ def labelled_sample(
     move. Texts that are null or longer than ``max_chars`` are passed over,
     which bounds what reaches the driver.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
+    known = (
         labels.select("doc_id", "label")
         .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
         .dropDuplicates()
-        .withColumn("place", F.row_number().over(order))
+        .withColumn("hash", F.xxhash64("doc_id"))
+        .withColumn("band", F.shiftright("hash", 52))
+    )
+    # bands of hashes are counted first, so that only the lowest ones of a frequent label are sorted
+    below = F.sum("count").over(Window.partitionBy("label").orderBy("band")) - F.col("count")
+    bands = known.groupBy("label", "band").count().withColumn("below", below).where(F.col("below") < per_label)
+    chosen = (
+        known.join(F.broadcast(bands.select("label", "band")), ["label", "band"])
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("hash", "doc_id")))
         .where(F.col("place") <= per_label)
+        .select("doc_id", "label", "place")
     )
     rows = (
         documents.select("doc_id", "text")
