@@ -157,18 +157,24 @@ def exact_quantiles(
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = ACCURACY
 ) -> dict[str, dict]:
-    """Approximate quantiles in one pass: each value's rank lies within ``n/accuracy``
-    of the exact position. Returns the same shape as ``exact_quantiles``."""
-    aggs = []
+    """Quantiles interpolated like the exact ones, between ranks within ``n/accuracy`` of the
+    wanted ones. One pass counts, one sketches. Returns the same shape as ``exact_quantiles``."""
+    counts = df.agg(*[F.count(F.col(c).cast("double")).alias(f"n{j}") for j, c in enumerate(columns)]).collect()[0]
+    aggs, places = [F.lit(0)], {}
     for j, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs.append(F.count(x).alias(f"n{j}"))
-        aggs.append(F.percentile_approx(x, list(probs), accuracy).alias(f"a{j}"))
-    row = df.agg(*aggs).collect()[0]
+        n = counts[j]
+        places[c] = [q * (n - 1) for q in probs]
+        if n:
+            # the middle of a rank's share of the rows names that rank whatever the rounding
+            ranks = [(min(math.floor(at) + k, n - 1) + 0.5) / n for at in places[c] for k in (0, 1)]
+            aggs.append(F.percentile_approx(F.col(c).cast("double"), ranks, accuracy).alias(f"a{j}"))
+    row = df.agg(*aggs).collect()[0].asDict()
     out: dict[str, dict] = {}
     for j, c in enumerate(columns):
-        vals = row[f"a{j}"] or [None] * len(probs)
-        out[c] = {"n": row[f"n{j}"], **dict(zip(probs, vals))}
+        out[c] = {"n": counts[j]}
+        for i, (q, at) in enumerate(zip(probs, places[c])):
+            near = row.get(f"a{j}")
+            out[c][q] = interpolate(near[2 * i], near[2 * i + 1], at - math.floor(at)) if near else None
     return out
 
 

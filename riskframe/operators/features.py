@@ -19,7 +19,7 @@ from ..functions.quantiles import approx_quantiles, exact_quantiles, iqr_fences
 from ..functions.timeutil import elapsed_days
 from ..session import materialize
 from ..sources.transactions import AMOUNT, CATEGORY, CHANNEL, CUSTOMER, TIME
-from .rfm import customer_rollup, rfm, rollup_measures, snapshot_time
+from .rfm import customer_rollup, rfm, rollup_measures, snapshot_time, with_snapshot
 
 FEATURE_COLUMNS = [
     "CustomerId",
@@ -163,7 +163,6 @@ def iqr_outliers(txn: DataFrame) -> DataFrame:
 class FeatureStats:
     """Table-wide numbers the feature rows were built with."""
 
-    snapshot: dt.datetime | None
     fences: dict
     threshold: float | None
     customers: int
@@ -182,14 +181,13 @@ def customer_features(
     quantile over all customers (ties included).
     """
     rollup = materialize(customer_rollup(txn, rollup_measures()))
-    snap = snapshot_time(txn, snapshot).collect()[0]["snapshot"]
+    snap = snapshot_time(txn, snapshot)
     q = exact_quantiles(rollup, ["TotalAmount", "AvgAmount", "MonetaryGross"], [0.25, 0.75, risk_percentile])
     fences = {m: iqr_fences(q[m]) for m in AMOUNT_MEASURES}
     threshold = q["MonetaryGross"][risk_percentile]
-    snap_lit = F.lit(snap).cast("timestamp")
     money = F.col("MonetaryGross")
     label = F.lit(0) if threshold is None else (money <= F.lit(threshold)).cast("int")
-    features = rollup.select(
+    features = with_snapshot(rollup, snap).select(
         CUSTOMER,
         clip(F.col("TotalAmount"), fences["TotalAmount"]["lower"], fences["TotalAmount"]["upper"]).alias("TotalAmount"),
         clip(F.col("AvgAmount"), fences["AvgAmount"]["lower"], fences["AvgAmount"]["upper"]).alias("AvgAmount"),
@@ -198,12 +196,12 @@ def customer_features(
         "ProductCategory",
         "ChannelId",
         elapsed_days(F.col("first_time"), F.col("last_time")).alias("TransactionSpan"),
-        elapsed_days(F.col("last_time"), snap_lit).alias("Recency"),
+        elapsed_days(F.col("last_time"), F.col("snapshot")).alias("Recency"),
         "Frequency",
         money.alias("Monetary"),
         label.cast("int").alias("is_high_risk"),
     )
-    stats = FeatureStats(snap, fences, threshold, q["MonetaryGross"]["n"])
+    stats = FeatureStats(fences, threshold, q["MonetaryGross"]["n"])
     return features, stats
 
 
