@@ -31,6 +31,8 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 #: Letters that look like Latin ones.
 _ALIKE = dict(zip("аеорсухіјѕԁɡһκοραντ", "aeopcyxijsdghkopavt"))
 _ALIKE |= dict(zip("АВЕКМНОРСТУХІЈЅΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEKMHOPCTYXIJSABEZHIKMNOPTYX"))
+#: These equal I, i, s and K when case is ignored.
+_ALIKE |= dict(zip("\u0130\u0131\u017f\u212a", "IisK"))
 #: Digit words of English, German, French and Spanish.
 _DIGITS = {
     "zero": 0, "null": 0, "zéro": 0, "cero": 0, "one": 1, "eins": 1, "un": 1, "uno": 1, "two": 2, "zwei": 2,
@@ -47,10 +49,19 @@ _REWRITE = re.compile(
     rf"|(?P<plus>\bplus (?=[0-9]|(?:{'|'.join(_DIGITS)})\b))|\b(?P<digit>{'|'.join(_DIGITS)})\b",
     re.IGNORECASE,
 )
-#: Only texts with one of these can hold a disguise: a written-out at or dot, or digit words in a row.
-_BRACKETED = re.compile(rf"[(\[{{<] *(?:{_AT}|{_DOT}) *[)\]}}>]")
-_BARE_DOT = re.compile(rf" {_DOT} ")
-_SPELLED = re.compile(rf"[ (+](?:{'|'.join(_DIGITS)})[ -](?:{'|'.join(_DIGITS)})[ -]")
+_SPELLED, _GAP = f"(?:{'|'.join(_DIGITS)})", "[ ().+-]+"
+#: In lower-case texts without "@" and unusual letters, only these let a rewrite add or change an identifier: a
+#: written-out at, dot or plus, or a digit word beside another digit. All identifiers but e-mail addresses have many digits.
+_HINTS = [
+    re.compile(pattern)
+    for pattern in (
+        rf"[(\[{{<] *(?:{_AT}|{_DOT}) *[)\]}}>]",
+        rf" {_DOT} ",
+        r"plus [0-9]",
+        rf"[0-9]{_GAP}{_SPELLED}\b",
+        rf"\W{_SPELLED}{_GAP}(?:[0-9]|{_SPELLED}\b)",
+    )
+]
 _INVISIBLE = "­​‌‍⁠﻿"
 
 
@@ -127,11 +138,17 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:
     return "".join(out), starts, sources, lengths
 
 
+def may_disguise(text: str) -> bool:
+    """False only if the normalised text shows the same identifiers as the text itself."""
+    if "@" in text or not (text.isascii() or _STRANGE.isdisjoint(text)):
+        return True
+    lower = f" {text.lower()}"
+    return any(hint.search(lower) for hint in _HINTS)
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Spans that only the normalised text shows, in source characters; none overlaps a plain one of its kind."""
-    lower = " " + text.lower()
-    written_out = _BRACKETED.search(lower) or _BARE_DOT.search(lower) or _SPELLED.search(lower)
-    if not written_out and (text.isascii() or _STRANGE.isdisjoint(text)):
+    if not may_disguise(text):
         return []
     clean, starts, sources, lengths = rewrite(text)
     sizes = [b - a for a, b in zip(starts, [*starts[1:], len(clean)])]
