@@ -147,20 +147,20 @@ def may_disguise(text: str) -> bool:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Spans that only the normalised text shows, in source characters; none overlaps a plain one of its kind."""
+    """Spans that only the normalised text shows, in source characters; no plain one of its kind covers any."""
     if not may_disguise(text):
         return []
     clean, starts, sources, lengths = rewrite(text)
     sizes = [b - a for a, b in zip(starts, [*starts[1:], len(clean)])]
     taken = {k: [(s, e) for kind, s, e in plain if kind == k] for k in KINDS}
-    ends = {k: [s for s, _ in v] for k, v in taken.items()}
+    begins = {k: [s for s, _ in v] for k, v in taken.items()}
     found = []
     for kind, start, end in plain_spans(clean):
         i, j = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
         begin = sources[i] + (start - starts[i] if lengths[i] == sizes[i] else 0)
         stop = sources[j] + (end - starts[j] if lengths[j] == sizes[j] else lengths[j])
-        before = bisect_right(ends[kind], stop - 1) - 1
-        if before < 0 or taken[kind][before][1] <= begin:
+        before = bisect_right(begins[kind], begin) - 1
+        if before < 0 or taken[kind][before][1] < stop:
             found.append((kind, begin, stop))
     return found
 
@@ -175,7 +175,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     doc_id; n_email, n_ip, n_card and n_phone count what is written plainly;
     base_sha256 is the SHA-256 of those spans; spans lists all, disguised ones
-    included; n_disguised counts the latter. Offsets are code points, ends
+    included; n_disguised counts the latter. A disguised one that reaches beyond
+    a plain one stands beside it. Offsets are code points, ends
     exclusive. A null or empty text has no spans; repeated rows repeat in the
     result; other columns are ignored.
     """
