@@ -36,8 +36,9 @@ def write_archive(pages: DataFrame, path: str, least: int = 0, date: str = "1970
 
     Of the pages whose payloads are equal and have ``least`` bytes or more, the
     one with the smallest page_id is a response; the others revisit it, without
-    a payload but with its digest and length. A null html is an empty payload
-    and a null url has no target line. Other columns are ignored.
+    a payload but with its digest and length. A null html is an empty payload,
+    a null url has no target line and a null page_id is written as an empty one.
+    Other columns are ignored.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     size = F.octet_length(html)
@@ -52,7 +53,8 @@ def write_archive(pages: DataFrame, path: str, least: int = 0, date: str = "1970
     small = firsts.count() <= _BROADCAST_ROWS
     equal = (F.col("digest") == F.col("of_digest")) & (F.col("size") == F.col("of_size"))
     marked = own.join(F.broadcast(firsts) if small else firsts, equal, "left")
-    revisit = F.col("first").isNotNull() & (F.col("first") != F.col("page_id"))
+    revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
+    page_id = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\n"),
@@ -64,7 +66,7 @@ def write_archive(pages: DataFrame, path: str, least: int = 0, date: str = "1970
     record = F.concat(
         F.lit(MARK),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit(f"<{_ID}"), F.col("page_id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit(f"<{_ID}"), page_id, F.lit(">"))),
         line("WARC-Date", F.lit(date)),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
@@ -100,10 +102,10 @@ def _field(head: Column, name: str) -> Column:
 
 def _parsed(value: Column) -> list[Column]:
     """Columns that a record's text gives; the payload is what follows the HTTP header."""
-    head = F.substring_index(value, _BREAK, 1)
-    block = F.substring(value, F.length(head) + 5, F.length(value))
-    http = F.substring_index(block, _BREAK, 1)
-    payload = F.substring(block, F.length(http) + 5, F.length(block) - F.length(http) - 8)
+    head, data = F.substring_index(value, _BREAK, 1), value.cast("binary")
+    block = F.substring(data, F.octet_length(head) + 5, F.octet_length(data))
+    http = F.substring_index(block.cast("string"), _BREAK, 1)
+    payload = F.substring(block, F.octet_length(http) + 5, F.octet_length(block) - F.octet_length(http) - 8)
     kind = _field(head, "WARC-Type")
     page = lambda name: F.regexp_extract(_field(head, name), f"<{_ID}(.*)>", 1)
     return [
