@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.groups import connected_components, runs
+from riskframe.llm.numbering import ROW, numbered
 from riskframe.llm.textcodes import mix, pieces, word_hashes
 from riskframe.session import new_output_dir
 
@@ -344,7 +345,25 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, regi
 
 
 def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``documents`` that name their own group; other members of the group go."""
-    linked = link_documents(documents, words, percent)
-    gone = linked.where("component_id != doc_id").select(F.col("doc_id").alias("key")).distinct()
-    return documents.join(gone, documents["doc_id"] == gone["key"], "left_anti")
+    """One row of each group of linked ``documents``: the one with the smallest doc_id, null last.
+
+    Texts without a word link with nothing; of those, one row stays per doc_id
+    and text. Missing and repeated ids are no hindrance.
+    """
+    rows = numbered(documents)
+    linked = link_documents(rows.select(F.col(ROW).alias("doc_id"), "text"), words, percent)
+    names = rows.select(ROW, "doc_id", F.xxhash64("text").alias("text_hash"))
+    wordless = F.col("n_shingles") == 0
+    members = names.join(linked.withColumnRenamed("doc_id", ROW), ROW).select(
+        ROW,
+        "doc_id",
+        F.when(wordless, F.xxhash64("doc_id", "text_hash")).otherwise(F.col("component_id")).alias("group"),
+        wordless.alias("wordless"),
+    )
+    path = new_output_dir(documents.sparkSession, "group-members")
+    members.write.parquet(path)
+    members = documents.sparkSession.read.parquet(path)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
+    shared = members.groupBy("group", "wordless").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    gone = members.join(shared, ["group", "wordless"]).where(F.col(ROW) != F.col("first")).select(ROW)
+    return rows.join(gone, ROW, "left_anti").drop(ROW)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.numbering import ROW, numbered
 from riskframe.session import new_output_dir
 
 MOST = 3
@@ -43,7 +44,7 @@ def source_targets(sizes: DataFrame, cycle: int = 3) -> DataFrame:
     return levels.select("source", "source_size", "n", target.alias("target"))
 
 
-def _queued(documents: DataFrame, seed: int) -> DataFrame:
+def _queued(documents: DataFrame, seed: int, *carried: str) -> DataFrame:
     """Each document with its source's size and target, and the source's words up to its middle.
 
     A source of n documents is summed in about sqrt(n) bins of as many
@@ -52,10 +53,12 @@ def _queued(documents: DataFrame, seed: int) -> DataFrame:
     spark = documents.sparkSession
     path = new_output_dir(spark, "document-sizes")
     size = F.coalesce(F.regexp_count(F.col("text"), F.lit(_WORD)), F.lit(0)).cast("long")
-    documents.select("doc_id", "source", size.alias("size")).write.parquet(path)
+    # documents without an id are shuffled by their texts
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed")
+    documents.select("doc_id", "source", size.alias("size"), unnamed, *carried).write.parquet(path)
     sizes = spark.read.parquet(path)
     targets = source_targets(sizes)
-    shuffled = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    shuffled = F.pmod(F.xxhash64("doc_id", "unnamed", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     few = targets.count() <= _BROADCAST_ROWS
     keyed = targets.withColumnRenamed("source", "of").withColumn("bins", F.ceil(F.sqrt("n")))
     docs = (
@@ -73,7 +76,7 @@ def _queued(documents: DataFrame, seed: int) -> DataFrame:
     middle = F.col("offset") + F.sum("size").over(within) - F.col("size") / 2
     return docs.join(
         offsets, F.col("of").eqNullSafe(F.col("bin_of")) & (F.col("bin") == F.col("bin_no"))
-    ).select("doc_id", "source", "size", "source_size", "target", middle.alias("middle"))
+    ).select("doc_id", "source", "size", "source_size", "target", middle.alias("middle"), *carried)
 
 
 def _virtual_time(turn: int) -> Column:
@@ -90,9 +93,14 @@ def mix_sources(documents: DataFrame, seed: int = 7) -> DataFrame:
     size 0 and a null source is a source; equal rows queue separately; other
     columns are ignored; the same rows give the same mix.
     """
+    return _mix(documents, seed)
+
+
+def _mix(documents: DataFrame, seed: int, *carried: str) -> DataFrame:
+    """The same with the columns ``carried`` of each document."""
     spark = documents.sparkSession
     path = new_output_dir(spark, "source-queues")
-    _queued(documents, seed).write.parquet(path)
+    _queued(documents, seed, *carried).write.parquet(path)
     queued = spark.read.parquet(path)
     copies = queued.where("size > 0").select(
         "doc_id", "size", F.explode(F.array(*[_virtual_time(t) for t in range(MOST)])).alias("time")
@@ -106,6 +114,7 @@ def mix_sources(documents: DataFrame, seed: int = 7) -> DataFrame:
         F.coalesce("target", F.lit(0.0)).alias("target"),
         F.when(F.col("size") > 0, F.col("size") * repeats).otherwise(0).cast("long").alias("taken"),
         _virtual_time(0).alias("virtual_time"),
+        *carried,
     )
 
 
@@ -136,11 +145,11 @@ def mixed_documents(documents: DataFrame, seed: int = 7) -> DataFrame:
     Adds ``copy`` (0 for the first) and ``virtual_time`` to the columns of
     ``documents``; rows are sorted by the latter across all partitions.
     """
-    plan = mix_sources(documents, seed).where("taken > 0")
+    rows = numbered(documents.drop("copy", "virtual_time"))
+    plan = _mix(rows, seed, ROW).where("taken > 0")
     turns = F.explode(F.sequence(F.lit(0), (F.col("taken") / F.col("size")).cast("int") - 1))
     time = F.col("virtual_time") + F.col("copy") * F.col("source_size") / F.col("target")
-    taken = plan.select(F.col("doc_id").alias("key"), "virtual_time", "source_size", "target", turns.alias("copy")).select(
-        "key", "copy", time.alias("virtual_time")
+    taken = plan.select(ROW, "virtual_time", "source_size", "target", turns.alias("copy")).select(
+        ROW, "copy", time.alias("virtual_time")
     )
-    kept = documents.drop("copy", "virtual_time", "key")
-    return kept.join(taken, kept["doc_id"] == taken["key"]).drop("key").orderBy("virtual_time")
+    return rows.join(taken, ROW).drop(ROW).orderBy("virtual_time")
