@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm import (
+    alignment,
     archives,
+    centroids,
     contamination,
+    grammar,
     jaccard,
     language,
     lattice,
@@ -74,3 +79,23 @@ def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by the Jaccard similarity of their four-word shingles."""
     return jaccard.link_documents(table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen k-means clusters of the embeddings, in exact integers."""
+    return centroids.cluster_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of all documents written to compressed shards and read back."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = new_output_dir(spark, "token-shards")
+    grammar.write_shards(table(spark, tables_dir, "documents"), path, tokenizer)
+    return grammar.read_documents(spark, path)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer match in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks, model = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return alignment.align_tokenizers(table(spark, tables_dir, "documents"), ranks, model)
