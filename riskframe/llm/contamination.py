@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.numbering import ROW, numbered
+
 WINDOW = 13
 #: Benchmark windows that one broadcast table may hold; larger benchmarks are scanned for in several passes.
 TABLE_ROWS = 500_000
@@ -129,6 +131,10 @@ def measure_contamination(documents: DataFrame, benchmark: DataFrame, window: in
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``documents`` that ``measure_contamination`` calls clean, all columns kept."""
-    marked = measure_contamination(documents, benchmark, window).where("contaminated").select(F.col("doc_id").alias("key"))
-    return documents.join(marked, documents["doc_id"].eqNullSafe(marked["key"]), "left_anti")
+    """The rows of ``documents`` that ``measure_contamination`` calls clean, all columns kept.
+
+    Each row is judged by its own text, whether its doc_id is missing, repeated or not.
+    """
+    rows = numbered(documents)
+    marked = measure_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark, window).where("contaminated")
+    return rows.join(marked.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)

@@ -3,7 +3,9 @@
 Unrelated texts all lie at distance 1 from each other, so a text alone cannot
 divide a corpus. The first regions therefore come from the universe of
 shingles: it is cut into so many slices that two linked texts must agree on a
-whole one. Texts that do form a region. Inside it texts serve as pivots: each
+whole one. Texts that do form a region. A region too large for a task is cut
+again by other slices, on which linked texts agree too and unrelated ones
+hardly ever twice. Inside a region texts serve as pivots: each
 text belongs to the Voronoi cell of its nearest pivot, and to every other cell
 that the triangle inequality leaves within reach. Cells are joined in the same
 way until one is small or connected.
@@ -27,7 +29,9 @@ from riskframe.session import new_output_dir
 
 #: Shingles of a region that one task joins; larger regions are joined by pivots across tasks.
 REGION = 4_000_000
-PIVOTS = 64
+PIVOTS = 1000
+#: Independent cuts of the universe of shingles that a large region goes through.
+CUTS = 4
 _SMALL = 48
 _BROADCAST_ROWS = 2_000_000
 _ODD = np.random.default_rng(17).integers(0, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,19 +96,22 @@ def _slices(size_class: int, percent: int) -> tuple[np.ndarray, int]:
     return np.array([(i << 64) // count for i in range(1, count)], np.uint64), spare
 
 
-def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Names of the regions of a set. Two sets that link share one, whatever their content.
+def region_keys(shingles: np.ndarray, percent: int, cut: int = 0) -> dict[int, np.ndarray]:
+    """Names of the regions of a set, by size class. Two sets that link share one, whatever their content.
 
-    A set emits its slices for every size class that a partner at least as
-    large may be in. It keeps back slices with fewer than ``least`` shingles,
-    the largest number that keeps back no more than the spare ones. Linked sets
-    agree on more slices than that, so both emit the fullest of these. If a set
-    has more empty slices than spare ones, agreement on those alone is possible,
-    and it also emits its smallest shingles, one of which a partner shares.
+    Each ``cut`` orders the universe of shingles differently. A set emits its
+    slices for every size class that a partner at least as large may be in. It
+    keeps back slices with fewer than ``least`` shingles, the largest number
+    that keeps back no more than the spare ones. Linked sets agree on more
+    slices than that, so both emit the fullest of these. If a set has more empty
+    slices than spare ones, agreement on those alone is possible, and it also
+    emits its smallest shingles, one of which a partner shares.
     """
+    if cut:
+        shingles = np.sort(mix(shingles + np.uint64(cut) * _ODD[43]))
     size = len(shingles)
     upto = np.r_[np.uint64(0), np.cumsum(mix(shingles + np.uint64(7)), dtype=np.uint64)]
-    keys, sparse = [], False
+    keys = {}
     for size_class in range(bisect_left(_sizes(), size), bisect_left(_sizes(), size * 100 // percent) + 1):
         bounds, spare = _slices(size_class, percent)
         if not len(bounds):
@@ -114,11 +121,12 @@ def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         least = np.partition(held, spare)[spare]
         full = np.flatnonzero(held >= max(1, least))
         content = upto[cuts[full + 1]] - upto[cuts[full]]
-        keys.append(mix(content + (full + 1).astype(np.uint64) * _ODD[40] + _ODD[41:42] * np.uint64(size_class)))
-        sparse |= not least
-    if sparse:
-        keys.append(mix(shingles[: size - -(-size * percent // 100) + 1] + _ODD[42]))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        own = mix(content + (full + 1).astype(np.uint64) * _ODD[40] + _ODD[41:42] * np.uint64(size_class))
+        if not least:
+            smallest = shingles[: size - -(-size * percent // 100) + 1]
+            own = np.r_[own, mix(smallest + _ODD[42] * np.uint64(size_class + 1))]
+        keys[size_class] = own
+    return keys
 
 
 class Region:
@@ -198,8 +206,7 @@ def _across_tasks(sets: DataFrame, percent: int, region_size: int) -> DataFrame:
     that component or has been compared.
     """
     spark = sets.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    state = sets.select("region", "node", F.lit(False).alias("tried"), F.col("node").alias("component"))
+    state = sets.select("region", "node", F.size("shingles").alias("size"), F.lit(False).alias("tried"), F.col("node").alias("component"))
     parts = sets.groupBy("region").agg(F.ceil(F.sum(F.size("shingles")) / region_size).cast("int").alias("parts"))
     while True:
         sizes = state.groupBy("region", "component").count()
@@ -209,14 +216,15 @@ def _across_tasks(sets: DataFrame, percent: int, region_size: int) -> DataFrame:
             state.join(main, "region")
             .where((F.col("component") != F.col("main")) & ~F.col("tried"))
             .withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= PIVOTS)
+            .withColumn("upto", F.sum("size").over(order))
+            .where((F.col("place") == 1) | (F.col("place") <= PIVOTS) & (F.col("upto") <= region_size))
             .select("region", "node")
         )
         path = new_output_dir(spark, "pivots")
         pivots.write.parquet(path)
         pivots = spark.read.parquet(path)
         if pivots.isEmpty():
-            return links
+            return state.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
         everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
         sent = sets.join(pivots, ["region", "node"]).join(parts, "region").select("region", everywhere, "node", "shingles", F.lit(True).alias("pivot"))
         members = sets.join(parts, "region").select(
@@ -236,16 +244,71 @@ def _across_tasks(sets: DataFrame, percent: int, region_size: int) -> DataFrame:
         met = members.unionByName(sent).withColumn("place", F.xxhash64("region", "part"))
         found = new_output_dir(spark, "pivot-links")
         met.repartition("place").sortWithinPartitions("place").mapInArrow(measure, "a long, b long").write.parquet(found)
-        links = links.unionByName(spark.read.parquet(found))
-        groups = connected_components(links)
+        # earlier links are held as one link from each text to its component
+        stars = state.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(stars.unionByName(spark.read.parquet(found)))
         tried = pivots.withColumn("now", F.lit(True))
         path = new_output_dir(spark, "region-state")
         state.drop("component").join(groups, "node", "left").join(tried, ["region", "node"], "left").select(
-            "region", "node", (F.col("tried") | F.coalesce("now", F.lit(False))).alias("tried"), F.coalesce("component", "node").alias("component")
+            "region", "node", "size", (F.col("tried") | F.coalesce("now", F.lit(False))).alias("tried"), F.coalesce("component", "node").alias("component")
         ).write.parquet(path)
         state = spark.read.parquet(path)
 
 
+def _regions(texts: DataFrame, words: int, percent: int, cut: int) -> DataFrame:
+    """(node, region, size_class) of the sets of ``texts`` (region, size_class, text) that share a slice within their region.
+
+    The first cut joins all size classes of a set. Later ones keep them apart,
+    so that regions of short texts no longer hang on those of long ones; a set
+    then belongs to a region for each size that a partner may have.
+    """
+
+    def members(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """(member, node, size class, keys): a member is a set within a region and size class."""
+        regions, classes = batch.column("region").to_numpy().astype(np.uint64), batch.column("size_class").to_numpy()
+        for i, shingles in shingle_sets(batch.column("text").to_pylist(), words):
+            node, keys = set_name(shingles), region_keys(shingles, percent, cut)
+            if not cut:
+                yield node, node, -1, np.concatenate([*keys.values(), np.zeros(0, np.uint64)])
+                continue
+            for size_class in keys if classes[i] < 0 else keys.keys() & {int(classes[i])}:
+                within = mix(regions[i : i + 1] + np.uint64(size_class) * _ODD[44])
+                member = int(mix(within ^ np.array([node], np.int64).astype(np.uint64)).astype(np.int64)[0])
+                yield member, node, size_class, keys[size_class] ^ within
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Slices of each distinct member; those that meet within a batch send one of them on."""
+        for batch in batches:
+            own = {member: rest for member, *rest in members(batch)}
+            if not own:
+                continue
+            order = sorted(own)
+            nodes = np.repeat(np.array(order, np.int64), [len(own[n][2]) for n in order])
+            keys = np.concatenate([own[n][2] for n in order]).astype(np.int64)
+            by_key = np.argsort(keys, kind="stable")
+            keys, nodes = keys[by_key], nodes[by_key]
+            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+            head = np.repeat(nodes[first], np.diff(np.r_[first, len(keys)]))
+            met = np.unique(np.stack([nodes, head], axis=1)[nodes != head], axis=0)
+            a = np.r_[nodes[first], met[:, 0]]
+            names = [own[n] for n in a.tolist()]
+            columns = [np.r_[keys[first], met[:, 0]], a, np.r_[nodes[first], met[:, 1]], np.array([n[0] for n in names], np.int64)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([n[1] for n in names], pa.int32())], ["key", "a", "b", "node", "size_class"])
+
+    placed = texts.select("region", "size_class", "text").mapInArrow(place, "key long, a long, b long, node long, size_class int")
+    if cut:
+        path = new_output_dir(texts.sparkSession, "region-members")
+        placed.write.parquet(path)
+        placed = texts.sparkSession.read.parquet(path)
+    head = F.when(F.col("a") == F.col("b"), F.min("a").over(Window.partitionBy("key"))).otherwise(F.col("b"))
+    near = placed.select("key", "a", "b").select("a", head.alias("b")).where("a != b").distinct()
+    regions = connected_components(near).withColumnRenamed("component", "region")
+    if not cut:
+        return regions.withColumn("size_class", F.lit(-1))
+    names = placed.select(F.col("a").alias("member"), F.col("node").alias("name"), "size_class").distinct()
+    return regions.join(names, F.col("node") == F.col("member")).select(F.col("name").alias("node"), "region", "size_class")
+
+
 def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, region_size: int = REGION) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -271,36 +334,29 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, regi
     texts.mapInArrow(name, "doc_id long, node long, n_shingles long").write.parquet(path)
     named = spark.read.parquet(path)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Regions of each distinct set; sets that meet within a batch send one of them on."""
-        for batch in batches:
-            own: dict[int, np.ndarray] = {}
-            for _, shingles in shingle_sets(batch.column("text").to_pylist(), words):
-                if (node := set_name(shingles)) not in own:
-                    own[node] = region_keys(shingles, percent)
-            if not own:
-                continue
-            order = sorted(own)
-            nodes = np.repeat(np.array(order, np.int64), [len(own[n]) for n in order])
-            keys = np.concatenate([own[n] for n in order]).astype(np.int64)
-            by_key = np.argsort(keys, kind="stable")
-            keys, nodes = keys[by_key], nodes[by_key]
-            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-            head = np.repeat(nodes[first], np.diff(np.r_[first, len(keys)]))
-            met = np.unique(np.stack([nodes, head], axis=1)[nodes != head], axis=0)
-            columns = [np.r_[keys[first], met[:, 0]], np.r_[nodes[first], met[:, 0]], np.r_[nodes[first], met[:, 1]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "a", "b"])
-
-    placed = texts.mapInArrow(place, "key long, a long, b long")
-    head = F.when(F.col("a") == F.col("b"), F.min("a").over(Window.partitionBy("key"))).otherwise(F.col("b"))
-    near = placed.select("a", head.alias("b")).where("a != b").distinct()
-    regions = connected_components(near).withColumnRenamed("component", "region")
-
+    one_each = named.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    everywhere = texts.withColumn("region", F.lit(0).cast("long")).withColumn("size_class", F.lit(-1))
+    columns = ["doc_id", "region", "size_class", "n"]
     path = new_output_dir(spark, "regions")
-    one_each = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    one_each.join(regions, "node").select("doc_id", "region", "n").write.parquet(path)
+    one_each.join(_regions(everywhere, words, percent, 0), "node").select(*columns).write.parquet(path)
     chosen = spark.read.parquet(path)
 
+    def too_large(rows: DataFrame) -> DataFrame:
+        path = new_output_dir(spark, "large-regions")
+        rows.groupBy("region").agg(F.sum("n").alias("total")).where(F.col("total") > region_size).select("region").write.parquet(path)
+        return spark.read.parquet(path)
+
+    large = too_large(chosen)
+    for cut in range(1, CUTS):
+        if large.isEmpty():
+            break
+        within = texts.join(chosen.join(large, "region", "left_semi").select("doc_id", "region", "size_class"), "doc_id")
+        path = new_output_dir(spark, "regions")
+        again = one_each.join(_regions(within, words, percent, cut), "node").select(*columns)
+        chosen.join(large, "region", "left_anti").select(*columns).unionByName(again).write.parquet(path)
+        chosen = spark.read.parquet(path)
+        large = too_large(chosen)
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch.column("text").to_pylist(), words))
@@ -316,10 +372,6 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, regi
                 yield pa.RecordBatch.from_arrays(columns, ["region", "node", "shingles"])
 
     few = chosen.count() <= _BROADCAST_ROWS
-    large = chosen.groupBy("region").agg(F.sum("n").alias("total")).where(F.col("total") > region_size).select("region")
-    path = new_output_dir(spark, "large-regions")
-    large.write.parquet(path)
-    large = spark.read.parquet(path)
 
     def sets(rows: DataFrame) -> DataFrame:
         keys = rows.select("doc_id", "region")
