@@ -21,9 +21,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
-from pyspark import SparkContext, inheritable_thread_target, keyword_only
+from pyspark import inheritable_thread_target, keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
@@ -125,76 +125,22 @@ def grid_search(pipeline: Pipeline, grid: list[dict], train: DataFrame, fold_col
             fitted.transform(held_out).select(*columns).persist(StorageLevel.MEMORY_AND_DISK),
         ))
 
-    groups = _tree_count_groups(clf, grid)
-
-    def run(task: tuple[list[int], int]) -> list[tuple[int, float]]:
-        members, f = task
+    def run(task: tuple[int, int]) -> float:
+        i, f = task
         fit_rows, held_out = prepared[f]
-        if len(members) == 1:
-            model = clf.fit(fit_rows, grid[members[0]])
-            return [(members[0], evaluator.evaluate(model.transform(held_out)))]
-        longest = max(members, key=lambda i: grid[i][clf.maxIter])
-        model = clf.fit(fit_rows, grid[longest])
-        counts = [grid[i][clf.maxIter] for i in members]
-        return list(zip(members, prefix_f1(model, held_out, counts)))
-
-    tasks = [(members, f) for members in groups for f in range(folds)]
+        return evaluator.evaluate(clf.fit(fit_rows, grid[i]).transform(held_out))
+
+    tasks = list(itertools.product(range(len(grid)), range(folds)))
     with ThreadPool(max(1, min(parallelism, len(tasks)))) as pool:
         results = pool.map(inheritable_thread_target(train.sparkSession)(run), tasks)
     for fit_rows, held_out in prepared:
         fit_rows.unpersist()
         held_out.unpersist()
-    sums = [0.0] * len(grid)
-    for part in results:
-        for i, score_i in part:
-            sums[i] += score_i
-    means = [s / folds for s in sums]
+    means = [sum(results[i * folds : (i + 1) * folds]) / folds for i in range(len(grid))]
     best = best_flags(means).index(True)
     return SearchResult(pipeline.fit(train, grid[best]), means), means
 
 
-def _tree_count_groups(clf, grid: list[dict]) -> list[list[int]]:
-    """Candidate indices grouped so one boosted fit serves a whole group.
-
-    Boosting grows trees one after another, each from the trees before it,
-    so the first n trees of a longer fit are exactly an n-tree fit with the
-    same other parameters. Boosted candidates differing only in tree count
-    share the longest fit; every other candidate is a group of its own.
-    """
-    if not isinstance(clf, GBTClassifier):
-        return [[i] for i in range(len(grid))]
-    groups: dict[tuple, list[int]] = {}
-    for i, params in enumerate(grid):
-        key = tuple(sorted((p.name, v) for p, v in params.items() if p.name != "maxIter"))
-        groups.setdefault(key, []).append(i)
-    return list(groups.values())
-
-
-def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
-    """The first ``n`` trees of a boosted model as a model of their own."""
-    gateway = SparkContext.getOrCreate()._gateway
-    ml = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n)
-    weights = gateway.new_array(gateway.jvm.double, n)
-    for i, (tree, weight) in enumerate(zip(model._java_obj.trees()[:n], model.treeWeights[:n])):
-        trees[i], weights[i] = tree, weight
-    return GBTClassificationModel(ml.classification.GBTClassificationModel(f"{model.uid}_{n}", trees, weights))
-
-
-def prefix_f1(model: GBTClassificationModel, held_out: DataFrame, tree_counts: Sequence[int]) -> list[float]:
-    """Positive-class F1 of the boosted model cut to each of ``tree_counts`` trees, all in one aggregation."""
-    scored, aggs = held_out, []
-    y = F.col(LABEL) == 1
-    for k, n in enumerate(tree_counts):
-        cut = first_trees(model, n).setFeaturesCol(FEATURES_COL).setPredictionCol(f"_first{k}")
-        scored = cut.setRawPredictionCol("").setProbabilityCol("").transform(scored)
-        p = F.col(f"_first{k}") == 1
-        aggs += [F.count_if(y & p).alias(f"tp{k}"), F.count_if(y != p).alias(f"wrong{k}")]
-    row = scored.agg(*aggs).collect()[0]
-    hits = [(row[f"tp{k}"], row[f"wrong{k}"]) for k in range(len(tree_counts))]
-    return [2 * tp / (2 * tp + wrong) if tp else 0.0 for tp, wrong in hits]
-
-
 def logistic_grid(clf: CostLogisticRegression, cs: Sequence[float] = LOGISTIC_C,
                   penalties: Sequence[str] = LOGISTIC_PENALTY) -> tuple[list[dict], list[tuple]]:
     maps, keys = [], []
@@ -204,14 +150,6 @@ def logistic_grid(clf: CostLogisticRegression, cs: Sequence[float] = LOGISTIC_C,
     return maps, keys
 
 
-def boosted_grid(clf: GBTClassifier, grid: dict = BOOSTED_GRID) -> tuple[list[dict], list[tuple]]:
-    maps, keys = [], []
-    for lr, d, n, s in itertools.product(grid["learning_rate"], grid["max_depth"], grid["n_estimators"], grid["subsample"]):
-        maps.append({clf.stepSize: float(lr), clf.maxDepth: int(d), clf.maxIter: int(n), clf.subsamplingRate: float(s)})
-        keys.append((float(lr), int(d), int(n), float(s)))
-    return maps, keys
-
-
 def best_flags(scores: list[float]) -> list[bool]:
     """True on the highest score only, the first in grid order on a tie."""
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluate, models, preprocess, sampling
+from ..operators import boosting, evaluate, models, preprocess, sampling
 from ..session import materialize, new_output_dir, right_size
 from .feature_job import build_features_from
 from .tables import transactions
@@ -157,10 +157,9 @@ def search_logistic(rows: DataFrame, cs=models.LOGISTIC_C, penalties=models.LOGI
 
 
 def search_boosted(rows: DataFrame, grid: dict = models.BOOSTED_GRID):
-    pipe, clf = models.boosted_pipeline()
-    maps, keys = models.boosted_grid(clf, grid)
-    cv_model, scores = models.grid_search(pipe, maps, fit_input(_prepared(rows, positive_ratio=True)))
-    return cv_model, keys, scores
+    prepared = fit_input(_prepared(rows, positive_ratio=True))
+    model, keys, scores = boosting.search(preprocess.preprocessor(), prepared, grid, "CustomerId")
+    return models.SearchResult(model, scores), keys, scores
 
 
 def grid_search_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,15 +186,18 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probabilities of a fitted model before saving and after reloading it."""
+    """Probabilities of the tuned boosted model before saving and after another session has reloaded it."""
     rows = feature_rows(spark, tables_dir)
-    model = fit_logistic(rows)
+    model = search_boosted(rows)[0].bestModel
     path = new_output_dir(spark, "model")
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    before = models.score(model, rows).select("CustomerId", F.col("probability").alias("probability_before"))
-    after = models.score(reloaded, rows).select("CustomerId", F.col("probability").alias("probability_after"))
-    return before.join(after, "CustomerId")
+    model.write().save(path)
+    scores = new_output_dir(spark, "scores")
+    models.score(model, rows).select("CustomerId", F.col("probability").alias("probability_before")).write.parquet(scores)
+    features = new_output_dir(spark, "feature_rows")
+    rows.write.parquet(features)
+    later = spark.newSession()
+    after = models.score(PipelineModel.load(path), later.read.parquet(features))
+    return later.read.parquet(scores).join(after.select("CustomerId", F.col("probability").alias("probability_after")), "CustomerId")
 
 
 def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +243,7 @@ class ModelResult:
 
 def train_and_compare_rows(rows: DataFrame, out_dir: str, boosted_grid: dict = models.BOOSTED_GRID) -> list[ModelResult]:
     """Tune both model families by cross-validated F1, save each refitted winner."""
-    results = []
+    results: list[ModelResult] = []
     lr_model, lr_keys, lr_scores = search_logistic(rows)
     i = models.best_flags(lr_scores).index(True)
     results.append(ModelResult("logistic_regression", {"C": lr_keys[i][0], "penalty": lr_keys[i][1]},

@@ -30,16 +30,3 @@ def test_saved_model_scores_identically(spark, data_root):
     got = model_reports.save_load_model(spark, os.path.join(data_root, "sf0.001")).toPandas()
     assert len(got) > 0
     assert (got["probability_before"] - got["probability_after"]).abs().max() == 0.0
-
-
-def test_boosted_tree_count_sharing_matches_cross_validator(rows):
-    train = model_reports.fit_input(model_reports._prepared(rows, positive_ratio=True))
-    pipe, clf = models.boosted_pipeline()
-    grid = {"learning_rate": [0.2], "max_depth": [2], "n_estimators": [2, 5], "subsample": [0.8]}
-    maps, _ = models.boosted_grid(clf, grid)
-    assert models._tree_count_groups(clf, maps) == [[0, 1]]
-    _, ours = models.grid_search(pipe, maps, train)
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=PositiveF1Evaluator(),
-                        foldCol="fold", numFolds=5, parallelism=4)
-    theirs = [float(m) for m in cv.fit(train).avgMetrics]
-    assert ours == pytest.approx(theirs, abs=1e-12)
