@@ -96,8 +96,8 @@ def _chunks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _field(head: Column, name: str) -> Column:
-    """A header's value; null if there is none."""
-    return F.nullif(F.regexp_extract(head, rf"(?im)^{name}: *(.*?)\r?$", 1), F.lit(""))
+    """A header's value; null if there is none. Only line feeds end a line, whatever else a value holds."""
+    return F.nullif(F.regexp_extract(head, rf"(?dim)^{name}: *(.*?)\r?$", 1), F.lit(""))
 
 
 def _parsed(value: Column) -> list[Column]:

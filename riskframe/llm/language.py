@@ -23,7 +23,6 @@ from riskframe.llm.textcodes import pieces
 
 PARTS, HELD_OUT = 4, 2
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 #: Symbols: 0 leaves a state as it is, 1 is any run of non-letters, 2 a letter that no sample holds.
 _STAY, _GAP, _STRANGE = 0, 1, 2
@@ -105,7 +104,7 @@ class LanguageModel:
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text: the runner-up's share of both their phrases, 0 if undecided."""
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+        known = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         needed = self.phrases(texts)
@@ -150,7 +149,7 @@ def train_language_model(documents: DataFrame, per_language: int = 100, chars: i
     of them kept; that bounds the automata whatever the size of the corpus.
     """
     known = documents.where(key_remainder(F.col("doc_id"), PARTS) != HELD_OUT)
-    sample = labelled_sample(documents, known.select("doc_id", F.col("lang").alias("label")), per_language)
+    sample = labelled_sample(documents, known.select("doc_id", F.col("lang").alias("label")), per_language, cut_long=True)
     return fit_language_model(sample, chars)
 
 

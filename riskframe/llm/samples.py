@@ -12,14 +12,14 @@ def key_remainder(key: Column, parts: int) -> Column:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, per_label: int, max_chars: int = 60_000
+    documents: DataFrame, labels: DataFrame, per_label: int, max_chars: int = 60_000, cut_long: bool = False
 ) -> list[tuple[object, str]]:
     """(label, text) of at most ``per_label`` documents for each label, chosen by a hash of the key.
 
     ``documents`` has (doc_id, text), ``labels`` (doc_id, label). The keys are
     chosen before any text is read, so the texts of all other documents never
-    move. Texts that are null or longer than ``max_chars`` are passed over,
-    which bounds what reaches the driver.
+    move. Null texts are passed over, and so are those longer than ``max_chars``
+    unless ``cut_long`` takes their beginning. That bounds what reaches the driver.
     """
     known = (
         labels.select("doc_id", "label")
@@ -38,7 +38,7 @@ def labelled_sample(
         .select("doc_id", "label", "place")
     )
     rows = (
-        documents.select("doc_id", "text")
+        documents.select("doc_id", F.substring("text", 1, max_chars).alias("text") if cut_long else "text")
         .where(F.length("text") <= max_chars)
         .join(F.broadcast(chosen), "doc_id")
         .select("label", "place", "doc_id", "text")
