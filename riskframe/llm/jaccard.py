@@ -30,8 +30,9 @@ from riskframe.session import new_output_dir
 #: Shingles of a region that one task joins; larger regions are joined by pivots across tasks.
 REGION = 4_000_000
 PIVOTS = 1000
-#: Independent cuts of the universe of shingles that a large region goes through.
+#: Independent cuts of the universe of shingles that a region above this share of a task's size goes through.
 CUTS = 4
+CUT_ABOVE = 1 / 10
 _SMALL = 48
 _BROADCAST_ROWS = 2_000_000
 _ODD = np.random.default_rng(17).integers(0, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -341,12 +342,12 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, regi
     one_each.join(_regions(everywhere, words, percent, 0), "node").select(*columns).write.parquet(path)
     chosen = spark.read.parquet(path)
 
-    def too_large(rows: DataFrame) -> DataFrame:
+    def above(size: float, rows: DataFrame) -> DataFrame:
         path = new_output_dir(spark, "large-regions")
-        rows.groupBy("region").agg(F.sum("n").alias("total")).where(F.col("total") > region_size).select("region").write.parquet(path)
+        rows.groupBy("region").agg(F.sum("n").alias("total")).where(F.col("total") > size).select("region").write.parquet(path)
         return spark.read.parquet(path)
 
-    large = too_large(chosen)
+    large = above(CUT_ABOVE * region_size, chosen)
     for cut in range(1, CUTS):
         if large.isEmpty():
             break
@@ -355,7 +356,8 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, regi
         again = one_each.join(_regions(within, words, percent, cut), "node").select(*columns)
         chosen.join(large, "region", "left_anti").select(*columns).unionByName(again).write.parquet(path)
         chosen = spark.read.parquet(path)
-        large = too_large(chosen)
+        large = above(CUT_ABOVE * region_size, chosen)
+    large = above(region_size, chosen)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
