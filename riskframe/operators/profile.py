@@ -10,8 +10,10 @@ where quartiles are needed) that return small tables.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,32 +139,33 @@ def density_curve(
     """Gaussian kernel density at ``points`` grid points from min to max, scaled to
     histogram counts (n * bin width). Bandwidth: sample deviation * n^(-1/5).
 
-    Each value meets a broadcast grid of ``points`` rows per measure; the kernel
-    sums are combined map-side, so the shuffle carries only grid-sized rows.
+    Each task adds up the kernels of its own values at all grid points, so it
+    returns ``points`` sums per measure however many values there are.
     """
-    ranges = bin_ranges(table, measures, bins).filter(F.col("n") >= 2)
-    h = F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    grid = ranges.filter(h > 0).select(
-        "measure",
-        "n",
-        "vmin",
-        "vmax",
-        h.alias("h"),
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-    ).withColumn(
-        "x", F.col("vmin") + F.col("point") * (F.col("vmax") - F.col("vmin")) / F.lit(points - 1)
-    )
-    z = (F.col("x") - F.col("value")) / F.col("h")
-    kernel = F.exp(-z * z / 2) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    sums = (
-        _long(table, measures)
-        .join(F.broadcast(grid), "measure")
-        .groupBy("measure", "point")
-        .agg(F.sum(kernel).alias("k"), F.first("x").alias("x"), F.first("n").alias("n"),
-             F.first("vmin").alias("vmin"), F.first("vmax").alias("vmax"))
-    )
-    scale = F.col("n") * (F.col("vmax") - F.col("vmin")) / bins
-    return sums.select("measure", "point", "x", (scale * F.col("k") / F.col("n")).alias("density"))
+    ranges = {r["measure"]: r for r in bin_ranges(table, measures, bins).where("n >= 2 AND std > 0").collect()}
+    grid = {m: np.linspace(r["vmin"], r["vmax"], points) for m, r in ranges.items()}
+    width = {m: r["std"] * r["n"] ** -0.2 for m, r in ranges.items()}
+
+    def kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {m: np.zeros(points) for m in grid}
+        for batch in batches:
+            for m, x in grid.items():
+                values = batch.column(m).drop_null().to_numpy(zero_copy_only=False)
+                for start in range(0, len(values), 1000):
+                    z = (x - values[start:start + 1000, None]) / width[m]
+                    sums[m] += np.exp(-z * z / 2).sum(axis=0)
+        for m, k in sums.items():
+            yield pa.RecordBatch.from_pydict({"measure": [m] * points, "point": np.arange(points, dtype=np.int32), "k": k})
+
+    sums = table.select(*[F.col(m).cast("double").alias(m) for m in measures]).mapInArrow(kernels, "measure string, point int, k double")
+    rows = [
+        (m, i, float(x), (r["vmax"] - r["vmin"]) / bins / (width[m] * math.sqrt(2 * math.pi)))
+        for m, r in ranges.items()
+        for i, x in enumerate(grid[m])
+    ]
+    scales = table.sparkSession.createDataFrame(rows, "measure string, point int, x double, scale double")
+    total = sums.groupBy("measure", "point").agg(F.sum("k").alias("k"))
+    return total.join(F.broadcast(scales), ["measure", "point"]).select("measure", "point", "x", (F.col("scale") * F.col("k")).alias("density"))
 
 
 def box_summary(table: DataFrame, measures: Sequence[str] = RFM_MEASURES) -> DataFrame:

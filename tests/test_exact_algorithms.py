@@ -108,6 +108,21 @@ def test_silhouette_matches_pairwise(spark):
     assert got["silhouette"] == pytest.approx(_brute_silhouette(points, clusters), abs=1e-9)
 
 
+@pytest.mark.parametrize("block", [20_000, 10])
+def test_one_pass_scores_several_clusterings(spark, monkeypatch, block):
+    monkeypatch.setattr(segments, "BLOCK", block)
+    rng = np.random.default_rng(5)
+    points = rng.normal(0, 1, (150, 3)).round(1)
+    clusterings = [rng.integers(0, 2, 150), rng.integers(3, 8, 150), np.zeros(150, int), np.r_[9, rng.integers(0, 2, 149)]]
+    rows = [(*map(float, p), *map(int, c)) for p, c in zip(points, zip(*clusterings))]
+    table = spark.createDataFrame(rows, "r double, f double, m double, a int, b int, c int, d int")
+    got = segments.silhouettes(table, ["a", "b", "c", "d"])
+    assert got[2] is None
+    for k in (0, 1, 3):
+        assert got[k] == pytest.approx(_brute_silhouette(points, clusterings[k]), abs=1e-9)
+    assert segments.silhouettes(table.limit(0), ["a", "b"]) == [None, None]
+
+
 def test_silhouette_single_cluster_is_null(spark):
     df = spark.createDataFrame([("a", 0, 1.0, 2.0, 3.0), ("b", 0, 2.0, 2.0, 3.0)],
                                "CustomerId string, Cluster int, r double, f double, m double")
