@@ -20,6 +20,8 @@ from riskframe.llm.textcodes import mix
 from riskframe.session import new_output_dir
 
 DIMS = 8
+#: Copies of a vector whose result one task looks up; more of them are dealt over several.
+COPIES = 10_000
 #: Vectors of one cell that a task compares at once; fuller cells are cut into blocks and the blocks paired.
 BLOCK = 1000
 
@@ -81,8 +83,10 @@ def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _links(block: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(ids, number of links, smallest id reachable) within one block of a cell.
 
-    A pair that shares several cells is counted in the smallest of them only.
+    A pair that shares several cells is counted in the smallest of them only,
+    and once for each copy of the other vector.
     """
+    copies = block.column("copies").to_numpy()
     ids, side = block.column("vec_id").to_numpy(), block.column("side").to_numpy()
     low, high, cell = (block.column(c)[0].as_py() for c in ("low", "high", "cell"))
     first, second = np.flatnonzero(side == low), np.flatnonzero(side == high)
@@ -94,7 +98,8 @@ def _links(block: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.nd
     if low == high:
         i, j = i[i < j], j[i < j]
     counted = np.concatenate([_first_shared(own[i[s : s + 50_000]], own[j[s : s + 50_000]]) == cell for s in range(0, len(i), 50_000)] or [i > j])
-    count = np.bincount(i[counted], minlength=len(ids)) + np.bincount(j[counted], minlength=len(ids))
+    i_, j_ = i[counted], j[counted]
+    count = (np.bincount(i_, copies[j_], len(ids)) + np.bincount(j_, copies[i_], len(ids))).astype(np.int64)
     order = np.argsort(ids, kind="stable")
     place = np.empty(len(ids), np.int64)
     place[order] = np.arange(len(ids))
@@ -103,6 +108,17 @@ def _links(block: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.nd
     return ids[linked], count[linked], reach[linked]
 
 
+def equal_vectors(vectors: DataFrame) -> DataFrame:
+    """(vec_id, first, copies) of each vector that others equal; ``first`` is the smallest id among them.
+
+    ``vectors`` has vec_id and name, which equal vectors share.
+    """
+    repeated = vectors.groupBy("name").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    path = new_output_dir(vectors.sparkSession, "equal-vectors")
+    vectors.join(repeated, "name").select("vec_id", "first", "copies").write.parquet(path)
+    return vectors.sparkSession.read.parquet(path)
+
+
 def link_embeddings(
     embeddings: DataFrame, least: float = 0.93, tables: int = 8, scale: float = 2.65, seed: int = 5
 ) -> DataFrame:
@@ -113,7 +129,9 @@ def link_embeddings(
     that is the vector itself). Vectors with a null label, a null, a non-finite
     or no component, and zero vectors link with nothing; so do vectors of
     different lengths. Found links are exact; more ``tables`` find more of
-    them. Equal vectors always meet. Other columns are ignored.
+    them. Equal vectors are told by a 128-bit hash and compared with others
+    once, whatever their number. A vec_id is expected once; other columns are
+    ignored.
     """
     spark = embeddings.sparkSession
     usable = (
@@ -137,14 +155,18 @@ def link_embeddings(
             group = mix(batch.column("group").to_numpy().astype(np.uint64))[:, None]
             found = mix(found.astype(np.uint64) ^ group).astype(np.int64)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), 2 * tables).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("embedding"), lists], ["vec_id", "embedding", "cells"])
+            kept = [batch.column(c) for c in ("vec_id", "copies", "embedding")]
+            yield pa.RecordBatch.from_arrays([*kept, lists], ["vec_id", "copies", "embedding", "cells"])
 
     value = embeddings.schema["embedding"].dataType.simpleString()
     path = new_output_dir(spark, "lattice-cells")
     group = F.xxhash64("label", F.size("embedding"))
-    embeddings.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", group.alias("group")).mapInArrow(
-        place, f"vec_id long, embedding {value}, cells array<bigint>"
-    ).write.parquet(path)
+    vectors = embeddings.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding", group.alias("group"))
+    name = F.struct(F.xxhash64("label", "embedding").alias("a"), F.xxhash64(F.lit(1), "embedding", "label").alias("b"))
+    equal = equal_vectors(vectors.select("vec_id", name.alias("name")))
+    vectors.join(equal, "vec_id", "left").where(F.col("first").isNull() | (F.col("first") == F.col("vec_id"))).select(
+        "vec_id", F.coalesce("copies", F.lit(1).cast("long")).alias("copies"), "embedding", "group"
+    ).mapInArrow(place, f"vec_id long, copies long, embedding {value}, cells array<bigint>").write.parquet(path)
     placed = spark.read.parquet(path)
 
     entries = placed.select("vec_id", F.explode(F.array_distinct("cells")).alias("cell"))
@@ -165,16 +187,30 @@ def link_embeddings(
     found = new_output_dir(spark, "lattice-links")
     blocks.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, n long, b long").write.parquet(found)
     links = spark.read.parquet(found)
-    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
-    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "member")
+    counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
+    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "vec_id")
+    linked = counts.join(groups, "vec_id", "full")
+
+    shares = F.ceil(F.col("copies") / COPIES)
+    answers = (
+        equal.where("vec_id = first")
+        .join(linked, "vec_id", "left")
+        .select(
+            "first",
+            F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)).alias("share"),
+            (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("copy_n"),
+            F.coalesce("component", "first").alias("copy_component"),
+        )
+    )
+    copied = equal.withColumn("share", F.pmod(F.xxhash64("vec_id"), shares)).join(answers, ["first", "share"])
     return (
         embeddings.select("vec_id")
-        .join(counts, F.col("vec_id") == F.col("node"), "left")
-        .join(groups, F.col("vec_id") == F.col("member"), "left")
+        .join(linked, "vec_id", "left")
+        .join(copied.select("vec_id", "copy_n", "copy_component"), "vec_id", "left")
         .select(
             "vec_id",
-            F.coalesce("n", F.lit(0).cast("long")).alias("n_links"),
-            F.coalesce("component", F.col("vec_id").cast("long")).alias("component_id"),
+            F.coalesce("copy_n", "n", F.lit(0).cast("long")).alias("n_links"),
+            F.coalesce("copy_component", "component", F.col("vec_id").cast("long")).alias("component_id"),
         )
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )

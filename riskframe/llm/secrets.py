@@ -41,6 +41,8 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", group=0, shortest=20),
     Rule("hex", r"[0-9a-f]{24,}", group=0, shortest=24),
 )
+#: Matches that are listed before they join the text's other ones.
+RUN = 256
 _SPANS = "array<struct<start:int,end:int,kind:string>>"
 
 
@@ -52,16 +54,26 @@ def spans(text: Column, rule: Rule) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    none = F.array().cast(_SPANS)
 
     def step(a: Column, m: Column) -> Column:
         begin = a["at"] + F.length(m["gap"])
         end = begin + F.coalesce(F.length(m["match"]), F.lit(0))
         span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         keep = F.length(m["value"]) >= rule.shortest
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(a["spans"], span)).otherwise(a["spans"]).alias("spans"))
+        new = F.when(keep, F.array_append(a["new"], span)).otherwise(a["new"])
+        return F.struct(end.alias("at"), new.alias("new"), a["spans"].alias("spans"))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(found, start, step)["spans"]).otherwise(F.array().cast(_SPANS))
+    def run(a: Column, part: Column) -> Column:
+        start = F.struct(a["at"].alias("at"), none.alias("new"), a["spans"].alias("spans"))
+        return F.aggregate(part, start, step, lambda b: F.struct(b["at"].alias("at"), F.concat(b["spans"], b["new"]).alias("spans")))
+
+    def all_spans(matches: Column) -> Column:
+        # appending copies a list, so matches are taken in runs and the long list is copied once a run
+        runs = F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(RUN)), lambda i: F.slice(matches, i, F.lit(RUN)))
+        return F.aggregate(runs, F.struct(F.lit(0).alias("at"), none.alias("spans")), run)["spans"]
+
+    return F.when(text.rlike(rule.pattern), F.transform(F.array(found), all_spans)[0]).otherwise(none)
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -92,11 +104,11 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
         .groupBy("blob")
         .agg(F.min(F.struct("path", "version")).alias("first"))
         .join(seen.groupBy("blob").agg(F.collect_set("rule").alias("done")), "blob", "left")
-        .select("first", F.array_except(names, F.coalesce("done", F.array().cast("array<string>"))).alias("todo"))
+        .select(F.col("blob").alias("known_as"), "first", F.array_except(names, F.coalesce("done", F.array().cast("array<string>"))).alias("todo"))
         .where(F.size("todo") > 0)
     )
     one = F.struct("path", "version")
-    fresh = addressed.join(wanted.hint("shuffle_hash"), one.eqNullSafe(F.col("first")))
+    fresh = addressed.join(wanted.hint("shuffle_hash"), (F.col("blob") == F.col("known_as")) & one.eqNullSafe(F.col("first")))
     each = [F.when(F.array_contains("todo", r.name), spans(F.col("content"), r)).alias(r.name) for r in rules]
     found = F.concat(*[F.coalesce(F.col(f"`{r.name}`"), F.array().cast(_SPANS)) for r in rules])
     scan = new_output_dir(spark, "secret-scan")
