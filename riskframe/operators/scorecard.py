@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import elapsed_days
@@ -66,10 +66,14 @@ def customers_by_now(txn: DataFrame) -> DataFrame:
 
 def _weighed(rows: DataFrame, key: str, bins: DataFrame, edges: dict[str, list[float]], value: str) -> DataFrame:
     """``key``, feature and the bin's ``value`` for each predictor of each row; 0 for a bin without loans."""
+    return _binned(rows, key, bins, edges, value).drop("bin")
+
+
+def _binned(rows: DataFrame, key: str, bins: DataFrame, edges: dict[str, list[float]], value: str) -> DataFrame:
     own = feature_bins(rows, edges, [key])
     known = bins.select(F.col("feature").alias("of"), F.col("bin").alias("in_bin"), value)
     met = own.join(known, (F.col("feature") == F.col("of")) & F.col("bin").eqNullSafe(F.col("in_bin")), "left")
-    return met.select(key, "feature", F.coalesce(value, F.lit(0.0)).alias(value))
+    return met.select(key, "feature", "bin", F.coalesce(value, F.lit(0.0)).alias(value))
 
 
 def fit_scorecard(training: DataFrame) -> Scorecard:
@@ -99,3 +103,23 @@ def apply_scorecard(rows: DataFrame, key: str, card: Scorecard) -> DataFrame:
         (1 / (1 + F.exp(-log_odds))).alias("default_probability"),
         (BASE_SCORE - DOUBLING * (log_odds / math.log(2) + math.log2(BASE_ODDS))).alias("credit_score"),
     )
+
+
+def explain_scores(rows: DataFrame, key: str, card: Scorecard) -> DataFrame:
+    """Per row and predictor: ``key``, feature, bin, credit_score, points_lost and reason_rank.
+
+    points_lost is what the row falls short of the most points that the
+    predictor gives any row. Rank 1 costs most; ties go by feature name.
+    """
+    points = _binned(rows, key, card.bins, card.edges, "points")
+    most = points.groupBy("feature").agg(F.max("points").alias("most"))  # one row per predictor
+    lost = points.join(F.broadcast(most), "feature").withColumn("points_lost", F.col("most") - F.col("points"))
+    own = Window.partitionBy(key)
+    return lost.select(
+        key,
+        "feature",
+        "bin",
+        (F.sum("points").over(own) + card.base_points).alias("credit_score"),
+        "points_lost",
+        F.row_number().over(own.orderBy(F.desc("points_lost"), "feature")).alias("reason_rank"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import drift, fraud, loans
+from ..operators import drift, fraud, loans, migration
 from ..session import new_output_dir
 from .customer_reports import BACKTEST_SNAPSHOT
 from .tables import table_path, transactions
@@ -33,3 +33,8 @@ def loan_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weight_of_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which feature values go with repaid loans, and how much each feature tells."""
     return loans.weight_of_evidence(loan_training_set(spark, tables_dir))
+
+
+def risk_label_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers keep or change their proxy risk label from month to month."""
+    return migration.risk_label_migration(transactions(spark, tables_dir))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from frames import duck
-from riskframe.operators import drift, evaluate, loans, scorecard
+from riskframe.operators import capital, drift, evaluate, loans, scorecard
 from riskframe.plans import credit_scores
 from riskframe.plans.tables import transactions
 
@@ -28,6 +28,38 @@ def test_scores_are_a_constant_plus_points_per_bin(spark, data_root, scratch):
     assert np.allclose(total + card["base_points"][0], got["credit_score"][total.index])
 
 
+def test_reasons_add_up_to_the_same_total_for_everyone(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    got = credit_scores.explain_credit_scores(spark, tables, f"{scratch}/reasons").toPandas()
+    assert (got["points_lost"] >= 0).all() and (got.groupby("feature")["points_lost"].min() == 0).all() and got["feature"].nunique() == 10
+    assert got.groupby(["feature", "bin"])["points_lost"].nunique().max() == 1
+    each = got.groupby("CustomerId").agg(score=("credit_score", "first"), lost=("points_lost", "sum"), ranks=("reason_rank", lambda r: sorted(r) == list(range(1, 11))))
+    assert each["ranks"].all() and np.ptp(each["score"] + each["lost"]) < 1e-6
+    plain = credit_scores.assign_credit_scores(spark, tables, f"{scratch}/plain").toPandas().set_index("CustomerId")
+    assert np.allclose(each["score"], plain["credit_score"][each.index])
+    first = got[got["CustomerId"] == got["CustomerId"][0]].sort_values("reason_rank")
+    assert list(first["feature"]) == list(first.sort_values(["points_lost", "feature"], ascending=[False, True])["feature"])
+
+
+def test_capital_of_a_loan_book(spark, data_root, scratch):
+    tables = os.path.join(data_root, "odd")
+    got = credit_scores.loan_book_capital(spark, tables, "2025-05-01T00:00:00Z", out_path=f"{scratch}/book").toPandas().set_index("loan_id")
+    book = duck(tables).execute(
+        "SELECT DISTINCT loan_id, principal FROM loan_outcomes WHERE approved_at <= TIMESTAMPTZ '2025-05-01 00:00:00+00' AND due_at > TIMESTAMPTZ '2025-05-01 00:00:00+00'"
+    ).df().set_index("loan_id")
+    assert sorted(got.index) == sorted(book.index) and len(got)
+    assert np.allclose(got["exposure"], book["principal"].astype(float)[got.index], equal_nan=True)
+    assert np.allclose(got["expected_loss"], got["default_probability"] * 0.45 * got["exposure"], equal_nan=True)
+    assert got["default_probability"].between(0.0003, 1).all() and np.allclose(got["risk_weighted_assets"], 12.5 * got["capital"], equal_nan=True)
+    assert spark.read.parquet(f"{scratch}/book/report").first()["exposure"] == pytest.approx(got["exposure"].sum())
+
+
+def test_capital_formula_at_known_points():
+    # G(0.5) = 0, so only the systematic part remains: r = 0.03 to seven digits, N(sqrt(0.03 / 0.97) * 3.0902323) = 0.70659
+    assert capital.unexpected_default(0.5) == pytest.approx(0.70659 - 0.5, abs=1e-4)
+    assert capital.unexpected_default(1.0) == 0 and 0 < capital.unexpected_default(0.0003) < 0.02
+
+
 def loan_rows(spark, defaulted):
     rows = [(i, f"C{i}", float(i % 4 * 10), 1.0, 0.0, 3, "a" if i % 3 else "b", "x", 5, 5, 3, 7.0, d) for i, d in enumerate(defaulted)]
     return spark.createDataFrame(
