@@ -10,6 +10,7 @@ import math
 import numpy as np
 import pytest
 
+from riskframe.functions import ordered
 from riskframe.functions.quantiles import exact_quantiles, iqr_fences
 from riskframe.operators import evaluate, sampling, segments
 
@@ -53,7 +54,19 @@ def _brute_auc(labels, scores):
     return wins / (len(pos) * len(neg))
 
 
-def test_roc_auc_counts_ties_half(spark):
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_totals_over_many_ranges(spark, monkeypatch, descending):
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 40)
+    values = [(float(i * 37 % 501), i % 5) for i in range(501)]
+    table = spark.createDataFrame(values, "x double, n long").repartition(6)
+    got = sorted(tuple(r) for r in ordered.running_totals(table, "x", ["n"], descending).select("seq", "x", "cum_n").collect())
+    ranked = sorted(values, reverse=descending)
+    assert got == [(i + 1, x, total) for i, ((x, _), total) in enumerate(zip(ranked, itertools.accumulate(n for _, n in ranked)))]
+
+
+@pytest.mark.parametrize("rows", [1_000_000, 5])
+def test_roc_auc_counts_ties_half(spark, monkeypatch, rows):
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", rows)
     rng = np.random.default_rng(3)
     scores = [float(s) for s in rng.integers(0, 20, 400) / 20.0]
     labels = [int(v) for v in rng.integers(0, 2, 400)]
