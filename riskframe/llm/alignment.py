@@ -26,6 +26,8 @@ _NEAR = 8
 #: Pairs that make up this share of all are broadcast; so there are at most as many as its inverse.
 COMMON = 1 / 50_000
 _TEXTS = 1 << 20
+#: Bytes of text aligned at once; this bounds the arrays over their tokens and links.
+_SLICE = 1_000_000
 #: Digits of the largest token id.
 DIGITS = 6
 
@@ -179,7 +181,7 @@ def align_tokenizers(documents: DataFrame, ranks: str, model: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(ranks, model)
         for batch in batches:
-            for start, texts in slices(batch.column("text")):
+            for start, texts in slices(batch.column("text"), _SLICE):
                 for s in range(0, len(texts), _TEXTS):
                     some = texts.slice(s, _TEXTS)
                     numbers, digests, owner, pair, times = aligner.align(some)
