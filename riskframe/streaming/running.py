@@ -8,6 +8,10 @@ overwrite, so a batch replayed after a failure replaces its own earlier
 output and nothing is counted twice. The current table is the row of the
 highest batch for each key: one shuffle by key when read.
 
+A micro-batch has fixed costs (a commit of every state partition, a folder of
+changes), so its size goes by bytes: a backlog of many small files takes few
+batches, one of large files stays bounded.
+
 Late rows need no watermark here: the aggregates are over all time, not
 over event-time windows, so an old ``TransactionStartTime`` is folded in
 like any other row and no state is ever dropped.
@@ -23,6 +27,8 @@ from ..operators.rfm import gross_monetary, with_snapshot
 from ..sources.transactions import AMOUNT, CATEGORY, CHANNEL, CUSTOMER, RAW_SCHEMA, TIME, TXN_ID, to_export_names
 
 BATCH = "batch_id"
+#: Bytes of new files that one micro-batch takes; it always takes one file.
+BATCH_BYTES = 1 << 30
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -32,13 +38,15 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isFile()
 
 
-def transaction_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def transaction_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """The landed transaction table as a stream of files in arrival order, under export names.
 
     ``path`` is the table's folder, where new files land; a table stored as a
-    single file is streamed by watching its folder for that file name only.
+    single file is streamed by watching its folder for that file name only. A
+    micro-batch takes ``files_per_trigger`` files, or about ``BATCH_BYTES``.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(RAW_SCHEMA).option(*limit)
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)

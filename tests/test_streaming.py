@@ -37,3 +37,11 @@ def test_streaming_amount_stats_match_batch(spark, data_root, scratch):
     got = running.streaming_amount_stats(spark, src, f"{scratch}/a/table", f"{scratch}/a/checkpoint")
     want = features.amount_stats(read_transactions(spark, src))
     assert frame_problems(got.select(*want.columns).toPandas(), want.toPandas()) == []
+
+
+def test_small_files_share_a_batch(spark, data_root, scratch):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "txn_raw.parquet"))
+    raw.repartition(6).write.parquet(f"{scratch}/landing")
+    got = running.streaming_category_counts(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint")
+    assert got.agg(F.sum("count")).first()[0] == raw.selectExpr("count(product_category) + count(channel_id)").first()[0]
+    assert [f for f in os.listdir(f"{scratch}/table") if f.startswith(running.BATCH)] == [f"{running.BATCH}=0"]
