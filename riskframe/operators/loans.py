@@ -2,9 +2,12 @@
 
 A loan needs aggregates over its borrower's transactions before the approval.
 Pairing loans with single transactions would square for a borrower with many of
-both. So transactions are first summed up per borrower and span of time, at a
-few span lengths, and a loan takes the long spans that end before its approval,
-then the shorter ones inside the span that holds it.
+both. So each borrower's transactions and loans are put in order of time once,
+and a loan reads the running totals at its place.
+
+A borrower with more transactions than one task should order is summed up per
+span of time instead, at a few span lengths. A loan takes the long spans that end
+before its approval, then the shorter ones inside the span that holds it.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from .drift import decile_edges, feature_bins
 
 # Span lengths as powers of two, in microseconds: 13 days, 72 minutes, 17 seconds, one instant.
 SPANS = [40, 32, 24, 0]
+#: About as many transactions of one customer are put in order by one task; busier customers are summed up per span.
+BUSY = 500_000
 
 
 def _spans(time: Column) -> Column:
@@ -50,15 +55,36 @@ def known_loans(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def loan_training_set(txn: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One row per known loan: the borrower's features just before approval, and ``defaulted``.
-
-    Features are those of the customer feature table, uncapped. A borrower
-    without earlier transactions has null AvgAmount, TransactionSpan and
-    Recency, 'unknown' categories, and 0 elsewhere.
-    """
-    loans = known_loans(outcomes)
-    spans = txn.filter(F.col(CUSTOMER).isNotNull() & F.col(TIME).isNotNull()).select(
+def busy_customers(txn: DataFrame, rows: int = BUSY) -> list[str]:
+    """Customers with more than about ``rows`` transactions; a sketch finds them in one pass, without a shuffle."""
+    found = txn.agg(F.expr(f"approx_top_k({CUSTOMER}, 1000, 10000)")).first()[0]
+    return [x["item"] for x in found or [] if x["item"] is not None and x["count"] > rows]
+
+
+def _running_totals(txn: DataFrame, loans: DataFrame) -> DataFrame:
+    """Each loan with the totals of its borrower's earlier transactions, read off in order of time."""
+    events = txn.select(CUSTOMER, F.col(TIME).alias("approved_at"), TIME, AMOUNT, F.col(TXN_ID).isNotNull().alias("has_id"), CATEGORY, CHANNEL)
+    events = events.unionByName(loans, allowMissingColumns=True).repartition(CUSTOMER)
+    # a loan comes before the transactions of the same instant, which it must not count
+    order = ["approved_at", F.col("loan_id").isNull()]
+    until_now = lambda *keys: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # a value's count only grows, so the highest count so far belongs to the most frequent value, the smallest one on a tie
+    for c in (CATEGORY, CHANNEL):
+        n = F.count(c).over(until_now(CUSTOMER, c))
+        events = events.withColumn(c, F.when(F.col(c).isNotNull(), F.struct((-n).alias("n"), F.col(c).alias("value"))))
+    a = F.col(AMOUNT)
+    totals = {
+        "n": F.count(a), "avg": F.avg(a), "std": F.stddev_samp(a), "total": F.sum(a), "spent": F.sum(F.when(a > 0, a)),
+        "refunded": F.sum(F.when(a < 0, -a)), "ids": F.count_if("has_id"), "first_time": F.min(TIME), "last_time": F.max(TIME),
+        "category": F.min(CATEGORY), "channel": F.min(CHANNEL),
+    }
+    known = events.select(*loans.columns, *[total.over(until_now(CUSTOMER)).alias(name) for name, total in totals.items()])
+    return known.filter(F.col("loan_id").isNotNull()).withColumns({CATEGORY: F.col("category.value"), CHANNEL: F.col("channel.value")})
+
+
+def _span_totals(txn: DataFrame, loans: DataFrame) -> DataFrame:
+    """The same as ``_running_totals``, from sums per span of time."""
+    spans = txn.select(
         CUSTOMER, AMOUNT, TIME, TXN_ID, CATEGORY, CHANNEL, _spans(F.col(TIME)).alias("s")
     ).select("*", "s.*")
     keys, a = [CUSTOMER, "level", "around", "span"], F.col(AMOUNT)
@@ -88,26 +114,43 @@ def loan_training_set(txn: DataFrame, outcomes: DataFrame) -> DataFrame:
     common = counted.groupBy("loan_id", "name", "value").agg(F.sum("n").alias("n")).groupBy("loan_id").agg(
         *[F.min(F.when(F.col("name") == c, F.struct((-F.col("n")).alias("n"), "value")))["value"].alias(c) for c in (CATEGORY, CHANNEL)]
     )
-    mean = F.col("total") / F.col("n")
     squares = F.aggregate("parts", F.lit(0.0), lambda s, p: s + p["squares"] + p["n"] * F.pow(p["mean"] - F.col("avg"), F.lit(2)))
+    numbers = numbers.withColumn("avg", F.when(F.col("n") > 0, F.col("total") / F.col("n")))
+    numbers = numbers.withColumn("std", F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1)))).drop("parts")
+    return loans.join(numbers, "loan_id", "left").join(common, "loan_id", "left")
+
+
+def loan_training_set(txn: DataFrame, outcomes: DataFrame, busy: int = BUSY) -> DataFrame:
+    """One row per known loan: the borrower's features just before approval, and ``defaulted``.
+
+    Features are those of the customer feature table, uncapped. A borrower
+    without earlier transactions has null AvgAmount, TransactionSpan and
+    Recency, 'unknown' categories, and 0 elsewhere. Customers with more than
+    about ``busy`` transactions are spread over several tasks.
+    """
+    loans = known_loans(outcomes)
+    txn = txn.filter(F.col(CUSTOMER).isNotNull() & F.col(TIME).isNotNull())
+    names = busy_customers(txn, busy)
+    often = F.col(CUSTOMER).isin(names)
+    kept = ["loan_id", CUSTOMER, "approved_at", "defaulted", "n", "avg", "std", "total", "spent", "refunded", "ids",
+            "first_time", "last_time", CATEGORY, CHANNEL]
+    known = _running_totals(txn.filter(~often), loans.filter(~often)).select(*kept)
+    if names:
+        known = known.unionByName(_span_totals(txn.filter(often), loans.filter(often)).select(*kept))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-    return (
-        loans.join(numbers.withColumn("avg", F.when(F.col("n") > 0, mean)), "loan_id", "left")
-        .join(common, "loan_id", "left")
-        .select(
-            "loan_id",
-            CUSTOMER,
-            F.coalesce("total", F.lit(0.0)).alias("TotalAmount"),
-            F.col("avg").alias("AvgAmount"),
-            F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1))).otherwise(0.0).alias("StdAmount"),
-            zero("n").alias("TransactionCount"),
-            *[F.coalesce(c, F.lit("unknown")).alias(c) for c in (CATEGORY, CHANNEL)],
-            elapsed_days(F.col("first_time"), F.col("last_time")).alias("TransactionSpan"),
-            elapsed_days(F.col("last_time"), F.col("approved_at")).alias("Recency"),
-            zero("ids").alias("Frequency"),
-            F.coalesce("spent", "refunded", F.lit(0.0)).alias("Monetary"),
-            "defaulted",
-        )
+    return known.select(
+        "loan_id",
+        CUSTOMER,
+        F.coalesce("total", F.lit(0.0)).alias("TotalAmount"),
+        F.col("avg").alias("AvgAmount"),
+        F.coalesce("std", F.lit(0.0)).alias("StdAmount"),
+        zero("n").alias("TransactionCount"),
+        *[F.coalesce(c, F.lit("unknown")).alias(c) for c in (CATEGORY, CHANNEL)],
+        elapsed_days(F.col("first_time"), F.col("last_time")).alias("TransactionSpan"),
+        elapsed_days(F.col("last_time"), F.col("approved_at")).alias("Recency"),
+        zero("ids").alias("Frequency"),
+        F.coalesce("spent", "refunded", F.lit(0.0)).alias("Monetary"),
+        "defaulted",
     )
 
 

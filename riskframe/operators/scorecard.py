@@ -72,7 +72,7 @@ def _weighed(rows: DataFrame, key: str, bins: DataFrame, edges: dict[str, list[f
 def _binned(rows: DataFrame, key: str, bins: DataFrame, edges: dict[str, list[float]], value: str) -> DataFrame:
     own = feature_bins(rows, edges, [key])
     known = bins.select(F.col("feature").alias("of"), F.col("bin").alias("in_bin"), value)
-    met = own.join(known, (F.col("feature") == F.col("of")) & F.col("bin").eqNullSafe(F.col("in_bin")), "left")
+    met = own.join(F.broadcast(known), (F.col("feature") == F.col("of")) & F.col("bin").eqNullSafe(F.col("in_bin")), "left")
     return met.select(key, "feature", "bin", F.coalesce(value, F.lit(0.0)).alias(value))
 
 

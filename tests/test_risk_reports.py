@@ -22,6 +22,23 @@ def test_loans_have_the_features_known_at_approval(spark, data_root, scale):
     assert frame_problems(got, duck(tables).execute(loans.LOAN_TRAINING_SET_SQL).df()) == []
 
 
+def test_loans_of_busy_customers_have_the_same_features(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    txn, outcomes = transactions(spark, tables), spark.read.parquet(os.path.join(tables, "loan_outcomes.parquet"))
+    borrowers = {r[0] for r in loans.known_loans(outcomes).select("CustomerId").collect()}
+    assert borrowers & set(loans.busy_customers(txn, 20)) and not loans.busy_customers(txn)
+    got = loans.loan_training_set(txn, outcomes, busy=20).toPandas()
+    assert frame_problems(got, duck(tables).execute(loans.LOAN_TRAINING_SET_SQL).df()) == []
+
+
+def test_each_transaction_is_shuffled_once_for_the_loans(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    outcomes = spark.read.parquet(os.path.join(tables, "loan_outcomes.parquet"))
+    found = loans.loan_training_set(transactions(spark, tables), outcomes)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_fraud_rates_agree_between_groupings(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
