@@ -22,19 +22,37 @@ def test_loans_have_the_features_known_at_approval(spark, data_root, scale):
     assert frame_problems(got, duck(tables).execute(loans.LOAN_TRAINING_SET_SQL).df()) == []
 
 
-def test_loans_of_busy_customers_have_the_same_features(spark, data_root):
-    tables = os.path.join(data_root, "sf0.001")
-    txn, outcomes = transactions(spark, tables), spark.read.parquet(os.path.join(tables, "loan_outcomes.parquet"))
-    borrowers = {r[0] for r in loans.known_loans(outcomes).select("CustomerId").collect()}
-    assert borrowers & set(loans.busy_customers(txn, 20)) and not loans.busy_customers(txn)
-    got = loans.loan_training_set(txn, outcomes, busy=20).toPandas()
-    assert frame_problems(got, duck(tables).execute(loans.LOAN_TRAINING_SET_SQL).df()) == []
-
-
-def test_each_transaction_is_shuffled_once_for_the_loans(spark, data_root):
-    tables = os.path.join(data_root, "sf0.001")
-    outcomes = spark.read.parquet(os.path.join(tables, "loan_outcomes.parquet"))
-    found = loans.loan_training_set(transactions(spark, tables), outcomes)
+@pytest.fixture
+def loan_tables(scratch):
+    """Made-up transactions of three customers, one of them busy, and loans, some approved at the instant of a transaction."""
+    db = duckdb.connect()
+    db.execute("SET TimeZone='UTC'")
+    time = "TIMESTAMPTZ '2025-01-01 00:00:00+00' + to_seconds({} * 7919 % 400 * 20000)"
+    db.execute(f"""COPY (
+        SELECT CASE WHEN i % 11 > 0 THEN 'T' || i END AS transaction_id, i // 9 AS batch_id, 'A' AS account_id, 'S' AS subscription_id,
+               CASE WHEN i % 10 = 0 THEN 'C2' WHEN i % 10 = 1 THEN 'C3' ELSE 'C1' END AS customer_id, 'UGX' AS currency_code,
+               256 AS country_code, 'V' AS provider_id, 'P' AS product_id, CASE WHEN i % 7 > 0 THEN 'p' || i % 4 END AS product_category,
+               'c' || i % 3 AS channel_id, CASE WHEN i % 13 > 0 THEN (i * 37 % 101 - 30)::DOUBLE END AS amount, 5::BIGINT AS value,
+               {time.format('i')} AS transaction_start_time, 1 AS pricing_strategy, 0 AS fraud_result
+        FROM range(600) t(i)) TO '{scratch}/txn_raw.parquet'""")
+    db.execute(f"""COPY (
+        SELECT i AS loan_id, 'C' || (1 + i % 4) AS customer_id, {time.format('i')} AS approved_at, {time.format('i')} AS due_at,
+               100.0::DOUBLE AS principal, (i % 2)::INTEGER AS defaulted
+        FROM range(60) t(i)) TO '{scratch}/loan_outcomes.parquet'""")
+    return scratch
+
+
+@pytest.mark.parametrize("busy", [300, loans.BUSY])
+def test_loans_of_busy_customers_have_the_same_features(spark, loan_tables, busy):
+    txn, outcomes = transactions(spark, loan_tables), spark.read.parquet(f"{loan_tables}/loan_outcomes.parquet")
+    assert loans.busy_customers(txn, busy) == (["C1"] if busy == 300 else [])
+    got = loans.loan_training_set(txn, outcomes, busy).toPandas()
+    assert frame_problems(got, duck(loan_tables).execute(loans.LOAN_TRAINING_SET_SQL).df()) == []
+
+
+def test_transactions_are_not_multiplied_for_the_loans(spark, loan_tables):
+    outcomes = spark.read.parquet(f"{loan_tables}/loan_outcomes.parquet")
+    found = loans.loan_training_set(transactions(spark, loan_tables), outcomes)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "Join" not in plan
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from frames import frame_problems
 from riskframe.operators import features, rfm
-from riskframe.sources.transactions import read_transactions
+from riskframe.sources.transactions import RAW_SCHEMA, read_transactions
 from riskframe.streaming import running
 
 
@@ -39,9 +39,10 @@ def test_streaming_amount_stats_match_batch(spark, data_root, scratch):
     assert frame_problems(got.select(*want.columns).toPandas(), want.toPandas()) == []
 
 
-def test_small_files_share_a_batch(spark, data_root, scratch):
-    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "txn_raw.parquet"))
-    raw.repartition(6).write.parquet(f"{scratch}/landing")
+def test_small_files_share_a_batch(spark, scratch):
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    rows = spark.range(60).select(F.concat(F.lit("c"), F.col("id") % 3).alias("channel_id"))
+    empty.unionByName(rows, allowMissingColumns=True).repartition(6).write.parquet(f"{scratch}/landing")
     got = running.streaming_category_counts(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint")
-    assert got.agg(F.sum("count")).first()[0] == raw.selectExpr("count(product_category) + count(channel_id)").first()[0]
+    assert sorted(map(tuple, got.collect())) == [("channel_id", f"c{i}", 20) for i in range(3)]
     assert [f for f in os.listdir(f"{scratch}/table") if f.startswith(running.BATCH)] == [f"{running.BATCH}=0"]
