@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.numbering import ROW, numbered
+from riskframe.llm.groups import beside_texts
+from riskframe.session import new_output_dir
 
 WINDOW = 13
 #: Benchmark windows that one broadcast table may hold; larger benchmarks are scanned for in several passes.
@@ -86,6 +87,22 @@ def find_candidates(documents: DataFrame, runs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def _looked_up(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Rows (doc_id, text, candidates) that may hold a benchmark window, and the rows (doc_id, text) that hold none.
+
+    Only texts of the first kind, which are few, are moved to meet their candidates.
+    """
+    path = new_output_dir(documents.sparkSession, "benchmark-candidates")
+    find_candidates(documents, benchmark_windows(benchmark, window)).distinct().write.parquet(path)
+    candidates = documents.sparkSession.read.parquet(path)
+    rows, keys = documents.select("doc_id", "text"), beside_texts(candidates.select("key").distinct(), TABLE_ROWS)
+    own = F.col("doc_id").eqNullSafe(F.col("key"))
+    per_text = candidates.groupBy("key").agg(
+        F.collect_list(F.struct("start", "end", F.col("item_id").cast("string").alias("item_id"), "run")).alias("candidates")
+    )
+    return rows.join(keys, own, "left_semi").join(per_text, own).drop("key"), rows.join(keys, own, "left_anti")
+
+
 def measure_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document: how much of its whole text occurs in the benchmark.
 
@@ -96,15 +113,15 @@ def measure_contamination(documents: DataFrame, benchmark: DataFrame, window: in
     against the row's own text, so rows may share a doc_id. Other columns are
     ignored.
     """
-    candidates = (
-        find_candidates(documents, benchmark_windows(benchmark, window))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "end", F.col("item_id").cast("string").alias("item_id"), "run")).alias("candidates"))
-    )
-    words_in = documents.select("doc_id", "text").join(candidates, F.col("doc_id").eqNullSafe(F.col("key")), "left")
+    found, others = _looked_up(documents, benchmark, window)
+    return _measured(found.unionByName(others, allowMissingColumns=True)).drop("text")
+
+
+def _measured(words_in: DataFrame) -> DataFrame:
+    """The measures of each row (doc_id, text, candidates), beside its text."""
     same = F.filter("candidates", lambda c: F.slice("words", c["start"], c["end"] - c["start"] + 1) == c["run"])
-    hits = words_in.select("doc_id", "candidates", words("text").alias("words")).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), same.alias("hits")
+    hits = words_in.select("doc_id", "text", "candidates", words("text").alias("words")).select(
+        "doc_id", "text", F.size("words").cast("long").alias("n_words"), same.alias("hits")
     )
     covered = F.aggregate(
         F.array_sort(F.transform("hits", lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end")))),
@@ -117,11 +134,13 @@ def measure_contamination(documents: DataFrame, benchmark: DataFrame, window: in
     items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item_id"])))
     return hits.select(
         "doc_id",
+        "text",
         "n_words",
         F.coalesce(covered, F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce(items, F.array().cast("array<string>")).alias("items"),
     ).select(
         "doc_id",
+        "text",
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
@@ -135,6 +154,9 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
 
     Each row is judged by its own text, whether its doc_id is missing, repeated or not.
     """
-    rows = numbered(documents)
-    marked = measure_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark, window).where("contaminated")
-    return rows.join(marked.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    found, _ = _looked_up(texts, benchmark, window)
+    path = new_output_dir(documents.sparkSession, "contaminated-texts")
+    _measured(found).where("contaminated").select(F.sha2("text", 256).alias("own_text")).distinct().write.parquet(path)
+    marked = beside_texts(documents.sparkSession.read.parquet(path), TABLE_ROWS)
+    return documents.join(marked, F.sha2(documents["text"], 256) == marked["own_text"], "left_anti")

@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 
 from riskframe.session import new_output_dir
 
+#: Rows of a few numbers each that every executor may hold beside the texts it reads.
+BROADCAST_ROWS = 2_000_000
+
+
+def beside_texts(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``keys``, sent to every executor if there are at most ``most``, so that a join with texts moves no text."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The rows of each run of equal ``key``, from batches that are sorted by it."""

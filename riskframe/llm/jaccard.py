@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.groups import connected_components, runs
+from riskframe.llm.groups import beside_texts, connected_components, runs
 from riskframe.llm.numbering import ROW, numbered
 from riskframe.llm.textcodes import mix, pieces, word_hashes
 from riskframe.session import new_output_dir
@@ -34,7 +34,6 @@ PIVOTS = 1000
 CUTS = 4
 CUT_ABOVE = 1 / 10
 _SMALL = 48
-_BROADCAST_ROWS = 2_000_000
 _ODD = np.random.default_rng(17).integers(0, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -351,7 +350,7 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, regi
     for cut in range(1, CUTS):
         if large.isEmpty():
             break
-        within = texts.join(chosen.join(large, "region", "left_semi").select("doc_id", "region", "size_class"), "doc_id")
+        within = texts.join(beside_texts(chosen.join(large, "region", "left_semi").select("doc_id", "region", "size_class")), "doc_id")
         path = new_output_dir(spark, "regions")
         again = one_each.join(_regions(within, words, percent, cut), "node").select(*columns)
         chosen.join(large, "region", "left_anti").select(*columns).unionByName(again).write.parquet(path)
@@ -373,11 +372,8 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, regi
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["region", "node", "shingles"])
 
-    few = chosen.count() <= _BROADCAST_ROWS
-
     def sets(rows: DataFrame) -> DataFrame:
-        keys = rows.select("doc_id", "region")
-        return texts.join(F.broadcast(keys) if few else keys, "doc_id").select("region", "text").mapInArrow(
+        return texts.join(beside_texts(rows.select("doc_id", "region")), "doc_id").select("region", "text").mapInArrow(
             collect, "region long, node long, shingles array<bigint>"
         )
 
@@ -419,5 +415,6 @@ def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) ->
     members = documents.sparkSession.read.parquet(path)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
     shared = members.groupBy("group", "wordless").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    gone = members.join(shared, ["group", "wordless"]).where(F.col(ROW) != F.col("first")).select(ROW)
-    return rows.join(gone, ROW, "left_anti").drop(ROW)
+    path = new_output_dir(documents.sparkSession, "surplus-rows")
+    members.join(shared, ["group", "wordless"]).where(F.col(ROW) != F.col("first")).select(ROW).write.parquet(path)
+    return rows.join(beside_texts(documents.sparkSession.read.parquet(path)), ROW, "left_anti").drop(ROW)
