@@ -1,7 +1,9 @@
 """Segmentation, its profile and the labels drawn from it, against reference SQL and hand-built rows."""
 
 import os
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from frames import duck, frame_problems
@@ -69,6 +71,19 @@ def test_number_of_segments_has_the_best_silhouette(spark):
     assert rows[1]["silhouette"] == pytest.approx(single["silhouette"])
 
 
+def test_distances_between_blocks_are_summed_in_small_tiles():
+    rng = np.random.default_rng(4)
+    left, right = rng.normal(size=(900, 3)), rng.normal(size=(2100, 3))
+    members = [np.eye(4)[rng.integers(0, 4, len(side))] for side in (left, right)]
+    distance = np.linalg.norm(left[:, None] - right[None], axis=2)
+    tracemalloc.start()
+    found = segments._tile_sums(left, right, *members)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found[0], distance @ members[1], rtol=1e-12) and np.allclose(found[1], distance.T @ members[0], rtol=1e-12)
+    assert peak < distance.nbytes / 5
+
+
 def test_labels_are_distinct_and_sorted(spark):
     table = spark.createDataFrame([(1,), (0,), (1,)], "is_high_risk int")
     assert [r[0] for r in sampling.distinct_labels(table).collect()] == [0, 1]
