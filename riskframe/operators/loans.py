@@ -23,6 +23,8 @@ from .drift import decile_edges, feature_bins
 SPANS = [40, 32, 24, 0]
 #: About as many transactions of one customer are put in order by one task; busier customers are summed up per span.
 BUSY = 500_000
+#: Rows that a task puts in order at a time. Three orders are held at once, so a larger share of the table would spill to disk.
+ROWS_PER_TASK = 100_000
 
 
 def _spans(time: Column) -> Column:
@@ -55,16 +57,20 @@ def known_loans(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _busy_and_all(txn: DataFrame, rows: int) -> tuple[list[str], int]:
+    found, count = txn.agg(F.expr(f"approx_top_k({CUSTOMER}, 1000, 10000)"), F.count(F.lit(1))).first()
+    return [x["item"] for x in found or [] if x["item"] is not None and x["count"] > rows], count
+
+
 def busy_customers(txn: DataFrame, rows: int = BUSY) -> list[str]:
     """Customers with more than about ``rows`` transactions; a sketch finds them in one pass, without a shuffle."""
-    found = txn.agg(F.expr(f"approx_top_k({CUSTOMER}, 1000, 10000)")).first()[0]
-    return [x["item"] for x in found or [] if x["item"] is not None and x["count"] > rows]
+    return _busy_and_all(txn, rows)[0]
 
 
-def _running_totals(txn: DataFrame, loans: DataFrame) -> DataFrame:
+def _running_totals(txn: DataFrame, loans: DataFrame, tasks: int) -> DataFrame:
     """Each loan with the totals of its borrower's earlier transactions, read off in order of time."""
     events = txn.select(CUSTOMER, F.col(TIME).alias("approved_at"), TIME, AMOUNT, F.col(TXN_ID).isNotNull().alias("has_id"), CATEGORY, CHANNEL)
-    events = events.unionByName(loans, allowMissingColumns=True).repartition(CUSTOMER)
+    events = events.unionByName(loans, allowMissingColumns=True).repartition(tasks, CUSTOMER)
     # a loan comes before the transactions of the same instant, which it must not count
     order = ["approved_at", F.col("loan_id").isNull()]
     until_now = lambda *keys: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -130,11 +136,11 @@ def loan_training_set(txn: DataFrame, outcomes: DataFrame, busy: int = BUSY) ->
     """
     loans = known_loans(outcomes)
     txn = txn.filter(F.col(CUSTOMER).isNotNull() & F.col(TIME).isNotNull())
-    names = busy_customers(txn, busy)
+    names, count = _busy_and_all(txn, busy)
     often = F.col(CUSTOMER).isin(names)
     kept = ["loan_id", CUSTOMER, "approved_at", "defaulted", "n", "avg", "std", "total", "spent", "refunded", "ids",
             "first_time", "last_time", CATEGORY, CHANNEL]
-    known = _running_totals(txn.filter(~often), loans.filter(~often)).select(*kept)
+    known = _running_totals(txn.filter(~often), loans.filter(~often), count // ROWS_PER_TASK + 1).select(*kept)
     if names:
         known = known.unionByName(_span_totals(txn.filter(often), loans.filter(often)).select(*kept))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")

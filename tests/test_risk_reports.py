@@ -57,6 +57,14 @@ def test_transactions_are_not_multiplied_for_the_loans(spark, loan_tables):
     assert "Generate" not in plan and "Join" not in plan
 
 
+def test_tasks_that_order_transactions_do_not_grow_with_the_table(spark, loan_tables, monkeypatch):
+    monkeypatch.setattr(loans, "ROWS_PER_TASK", 50)
+    outcomes = spark.read.parquet(f"{loan_tables}/loan_outcomes.parquet")
+    found = loans.loan_training_set(transactions(spark, loan_tables), outcomes)
+    assert found.rdd.getNumPartitions() == 13
+    assert frame_problems(found.toPandas(), duck(loan_tables).execute(loans.LOAN_TRAINING_SET_SQL).df()) == []
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_fraud_rates_agree_between_groupings(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
